@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.timeparts import MICROS_PER_DAY, utc_date, utc_month, utc_year
 from reelwise.operators.catalogue import movie_genres
+from reelwise.operators.ingest import CLEAN_TABLES_CTE
 from reelwise.operators.topk import top_k
 
 
@@ -139,3 +140,81 @@ def trending_movies(ratings: DataFrame, k: int = 10, days: int = 30) -> DataFram
     return top_k(counts, [F.desc("ratings_now"), F.asc("movie_id")], k).select(
         "rank", "movie_id", "ratings_now", "ratings_before"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the tests; see ``ingest.CLEAN_TABLES_CTE``.
+
+MOVIE_RATING_STATS_SQL = CLEAN_TABLES_CTE + """
+SELECT movie_id, count(*) AS ratings, avg(rating) AS mean_rating, stddev_samp(rating) AS stddev_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM clean GROUP BY movie_id
+"""
+
+USER_RATING_STATS_SQL = CLEAN_TABLES_CTE + """
+SELECT user_id, count(*) AS ratings, avg(rating) AS mean_rating,
+       count(DISTINCT CAST(rated_at AT TIME ZONE 'UTC' AS DATE)) AS active_days,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM clean GROUP BY user_id
+"""
+
+RATING_DISTRIBUTION_SQL = CLEAN_TABLES_CTE + """
+SELECT rating, count(*) AS ratings, count(*) / sum(count(*)) OVER () AS share FROM clean GROUP BY rating
+"""
+
+GENRE_RATING_STATS_SQL = CLEAN_TABLES_CTE + """
+, mg AS (SELECT movie_id, unnest(genres) AS genre FROM cat)
+SELECT genre, count(*) AS ratings, avg(rating) AS mean_rating,
+       count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies
+FROM clean JOIN mg USING (movie_id) GROUP BY genre
+"""
+
+MONTHLY_ACTIVITY_SQL = CLEAN_TABLES_CTE + """
+, m AS (SELECT *, CAST(date_trunc('month', rated_at AT TIME ZONE 'UTC') AS DATE) AS month FROM clean),
+first_month AS (SELECT user_id, min(month) AS month FROM m GROUP BY user_id)
+SELECT month, count(*) AS ratings, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies,
+       (SELECT count(*) FROM first_month f WHERE f.month = m.month) AS new_users, avg(rating) AS mean_rating
+FROM m GROUP BY month
+"""
+
+GENRE_YEAR_ROLLUP_SQL = CLEAN_TABLES_CTE + """
+, mg AS (SELECT movie_id, unnest(genres) AS genre FROM cat)
+SELECT genre, CAST(year(rated_at AT TIME ZONE 'UTC') AS INTEGER) AS year, count(*) AS ratings,
+       avg(rating) AS mean_rating
+FROM clean JOIN mg USING (movie_id) GROUP BY CUBE (genre, year(rated_at AT TIME ZONE 'UTC'))
+"""
+
+USER_COHORT_RETENTION_SQL = CLEAN_TABLES_CTE + """
+, act AS (SELECT DISTINCT user_id, CAST(date_trunc('month', rated_at AT TIME ZONE 'UTC') AS DATE) AS month
+          FROM clean),
+coh AS (SELECT user_id, min(month) AS cohort FROM act GROUP BY user_id),
+size AS (SELECT cohort, count(*) AS cohort_size FROM coh GROUP BY cohort)
+SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS month_offset,
+       count(*) AS active_users, any_value(cohort_size) AS cohort_size
+FROM act JOIN coh USING (user_id) JOIN size USING (cohort) GROUP BY cohort, month_offset
+"""
+
+RELEASE_DECADE_STATS_SQL = CLEAN_TABLES_CTE + """
+, parts AS (
+  SELECT movie_id, CAST(regexp_extract(title, '(?s)^(.*)\\((\\d{4})(?:-(\\d{4}))?\\)$', 2) AS INTEGER) AS y
+  FROM cat WHERE regexp_matches(title, '(?s)^(.*)\\((\\d{4})(?:-(\\d{4}))?\\)$')
+)
+SELECT CAST(floor(y / 10) * 10 AS INTEGER) AS decade, count(*) AS ratings, avg(rating) AS mean_rating,
+       count(DISTINCT movie_id) AS movies
+FROM clean JOIN parts USING (movie_id) GROUP BY decade
+"""
+
+TRENDING_MOVIES_SQL = CLEAN_TABLES_CTE + """
+, t AS (SELECT max(rated_at) AS t FROM clean),
+c AS (
+  SELECT movie_id,
+         count(*) FILTER (WHERE rated_at > t - INTERVAL 30 DAY) AS ratings_now,
+         count(*) FILTER (WHERE rated_at <= t - INTERVAL 30 DAY AND rated_at > t - INTERVAL 60 DAY)
+           AS ratings_before
+  FROM clean, t GROUP BY movie_id
+)
+SELECT CAST(row_number() OVER (ORDER BY ratings_now DESC, movie_id) AS INTEGER) AS rank,
+       movie_id, ratings_now, ratings_before
+FROM c WHERE ratings_now >= 1 ORDER BY ratings_now DESC, movie_id LIMIT 10
+"""

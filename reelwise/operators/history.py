@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.checks import REASONS, is_late
 from reelwise.functions.timeparts import MICROS_PER_DAY, utc_date
-from reelwise.operators.ingest import RATING_COLUMNS, good_ratings, with_reason
+from reelwise.operators.ingest import (
+    CLEAN_TABLES_CTE,
+    QUARANTINE_RATINGS_SQL,
+    RATING_COLUMNS,
+    good_ratings,
+    with_reason,
+)
 from reelwise.operators.topk import number_rows
 
 SESSION_GAP_MINUTES = 30
@@ -107,3 +113,64 @@ def ingest_quality_daily(raw: DataFrame, raw_movies: DataFrame) -> DataFrame:
         "day", "rows", "bad", *REASONS, F.coalesce("repeats", F.lit(0)).cast("bigint").alias("repeats"),
         "late", "unknown_movie",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the tests; see ``ingest.CLEAN_TABLES_CTE``.
+
+RATING_CHANGES_SQL = CLEAN_TABLES_CTE + """
+, v AS (
+  SELECT *, row_number() OVER w AS version, lag(rating) OVER w AS previous_rating
+  FROM (SELECT DISTINCT * FROM good)
+  WINDOW w AS (PARTITION BY user_id, movie_id ORDER BY rated_at, loaded_at, rating)
+)
+SELECT user_id, movie_id, CAST(version AS INTEGER) AS version, previous_rating, rating, rated_at AS changed_at
+FROM v WHERE version >= 2
+"""
+
+RATING_SESSIONS_SQL = CLEAN_TABLES_CTE + """
+, g AS (
+  SELECT *, CASE WHEN lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) IS NULL
+                   OR rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) > INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS starts
+  FROM clean
+),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY rated_at
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM g)
+SELECT user_id, CAST(session_no AS INTEGER) AS session_no, min(rated_at) AS started_at, max(rated_at) AS ended_at,
+       count(*) AS ratings, count(DISTINCT movie_id) AS movies
+FROM s GROUP BY user_id, session_no
+"""
+
+USER_RATING_HISTORY_SQL = CLEAN_TABLES_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY rated_at DESC, movie_id) AS INTEGER) AS position,
+       movie_id, title, rating, rated_at
+FROM clean LEFT JOIN cat USING (movie_id) WHERE user_id = 1238
+"""
+
+INGEST_QUALITY_DAILY_SQL = """
+WITH r AS (""" + QUARANTINE_RATINGS_SQL.replace(") WHERE reason IS NOT NULL", ")") + """),
+rep AS (
+  SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS day, sum(n - 1) AS repeats
+  FROM (SELECT user_id, movie_id, rating, rated_at, loaded_at, count(*) AS n
+        FROM movie_ratings GROUP BY ALL HAVING count(*) > 1)
+  GROUP BY day
+),
+d AS (
+  SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows, count(reason) AS bad,
+         count(*) FILTER (WHERE reason = 'null_user') AS null_user,
+         count(*) FILTER (WHERE reason = 'bad_user') AS bad_user,
+         count(*) FILTER (WHERE reason = 'null_movie') AS null_movie,
+         count(*) FILTER (WHERE reason = 'bad_movie') AS bad_movie,
+         count(*) FILTER (WHERE reason = 'null_rating') AS null_rating,
+         count(*) FILTER (WHERE reason = 'bad_rating') AS bad_rating,
+         count(*) FILTER (WHERE reason = 'bad_time') AS bad_time,
+         count(*) FILTER (WHERE reason IS NULL AND loaded_at - rated_at > INTERVAL 48 HOUR) AS late,
+         count(*) FILTER (WHERE reason IS NULL AND movie_id NOT IN (SELECT movie_id FROM movies))
+           AS unknown_movie
+  FROM r GROUP BY day
+)
+SELECT day, rows, bad, null_user, bad_user, null_movie, bad_movie, null_rating, bad_rating, bad_time,
+       CAST(coalesce(repeats, 0) AS BIGINT) AS repeats, late, unknown_movie
+FROM d LEFT JOIN rep USING (day)
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.checks import id_out_of_range, rating_reason
-from reelwise.functions.text import clean_title, genre_list, normalise_tag
+from reelwise.functions.text import NO_GENRES, STANDARD_GENRES, clean_title, genre_list, normalise_tag
 from reelwise.sources.storage import write_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "loaded_at"]
@@ -157,3 +157,81 @@ def clean_tags(raw_tags: DataFrame) -> DataFrame:
 def land_tags(spark: SparkSession, raw_tags: DataFrame, out_dir: str) -> DataFrame:
     write_table(clean_tags(raw_tags), f"{out_dir}/tags")
     return spark.read.parquet(f"{out_dir}/tags")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered as views named
+# movie_ratings, movies and movie_tags.  The tests compare each job with it.
+
+_CANON_GENRE_CASE = "CASE lower(trim(x)) " + " ".join(
+    f"WHEN '{g.lower()}' THEN '{g}'" for g in STANDARD_GENRES
+) + " ELSE trim(x) END"
+
+# Common table expressions: good raw rows, clean ratings, clean catalogue, clean tags.
+CLEAN_TABLES_CTE = f"""
+WITH good AS (
+  SELECT * FROM movie_ratings
+  WHERE user_id BETWEEN 1 AND 2147483647
+    AND movie_id BETWEEN 1 AND 2147483647
+    AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+    AND rated_at >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND rated_at <= loaded_at
+),
+clean AS (
+  SELECT user_id, movie_id, rating, rated_at FROM good
+  QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
+                             ORDER BY rated_at DESC, loaded_at DESC, rating DESC) = 1
+),
+cat_rows AS (
+  SELECT movie_id, NULLIF(regexp_replace(title, '^\\s+|\\s+$', '', 'g'), '') AS title, genres
+  FROM movies WHERE movie_id BETWEEN 1 AND 2147483647
+),
+cat AS (
+  SELECT movie_id, title,
+         list_sort(list_distinct(list_filter(
+           list_transform(string_split(coalesce(genres, ''), '|'), lambda x: {_CANON_GENRE_CASE}),
+           lambda x: x <> '' AND x <> '{NO_GENRES}'))) AS genres
+  FROM cat_rows
+  QUALIFY row_number() OVER (PARTITION BY movie_id
+                             ORDER BY title IS NULL, title, genres IS NULL, genres) = 1
+),
+tag_norm AS (
+  SELECT user_id, movie_id, tagged_at,
+         NULLIF(trim(regexp_replace(trim(regexp_replace(lower(nfc_normalize(tag)), '\\s+', ' ', 'g')),
+                                    '!+$', '')), '') AS tag
+  FROM movie_tags
+),
+tags AS (
+  SELECT user_id, movie_id, tag, min(tagged_at) AS first_at, count(*) AS times
+  FROM tag_norm WHERE tag IS NOT NULL GROUP BY ALL
+)
+"""
+
+INGEST_RATINGS_SQL = CLEAN_TABLES_CTE + "SELECT * FROM clean"
+
+QUARANTINE_RATINGS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN user_id IS NULL THEN 'null_user'
+    WHEN user_id < 1 OR user_id > 2147483647 THEN 'bad_user'
+    WHEN movie_id IS NULL THEN 'null_movie'
+    WHEN movie_id < 1 OR movie_id > 2147483647 THEN 'bad_movie'
+    WHEN rating IS NULL OR isnan(rating) THEN 'null_rating'
+    WHEN rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) THEN 'bad_rating'
+    WHEN rated_at IS NULL OR rated_at < TIMESTAMPTZ '2000-01-01 00:00:00+00' OR rated_at > loaded_at
+      THEN 'bad_time'
+  END AS reason
+  FROM movie_ratings
+) WHERE reason IS NOT NULL
+"""
+
+INGEST_MOVIES_SQL = CLEAN_TABLES_CTE + "SELECT * FROM cat"
+
+INGEST_TAGS_SQL = CLEAN_TABLES_CTE + "SELECT * FROM tags"
+
+RATINGS_AS_OF_SQL = (
+    CLEAN_TABLES_CTE.replace(
+        "SELECT * FROM movie_ratings\n  WHERE",
+        "SELECT * FROM movie_ratings\n  WHERE loaded_at < TIMESTAMPTZ '2024-01-01 00:00:00+00' AND",
+    )
+    + "SELECT * FROM clean"
+)
