@@ -6,6 +6,7 @@ Jobs that write tables put them under the folder named by the session's
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,11 @@ def storage_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session without a checkpoint folder gets a private one.
+        root = tempfile.mkdtemp(prefix="reelwise-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -43,3 +43,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, duck001, job, sql):
     assert_same_rows(job(spark, sf001), duck001.sql(sql))
+
+
+def test_candidates_match_reference_sql(spark, sf001, duck001):
+    from reelwise.operators import candidates
+    from reelwise.plans import modelling
+
+    assert_same_rows(modelling.candidates_rated_by_others(spark, sf001), duck001.sql(candidates.CANDIDATES_RATED_BY_OTHERS_SQL))
+    assert_same_rows(modelling.candidates_unseen(spark, sf001), duck001.sql(candidates.CANDIDATES_UNSEEN_SQL))
