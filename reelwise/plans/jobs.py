@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.timeparts import instant
-from reelwise.operators import activity, catalogue, history, ingest, popularity, split
+from reelwise.operators import activity, catalogue, history, ingest, neighbours, popularity, similarity, split
 from reelwise.session import fresh_folder
 from reelwise.sources.tables import read_raw_movies, read_raw_ratings, read_raw_tags
 
@@ -170,3 +170,29 @@ def warm_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def random_split_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return split.random_split(load_clean_ratings(spark, base_dir))
+
+
+
+# ---------------------------------------------------------------- similarity
+
+
+def item_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similarity.item_similarity(load_clean_ratings(spark, base_dir))
+
+
+def user_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similarity.user_similarity(load_clean_ratings(spark, base_dir))
+
+
+def similar_movies_by_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similarity.similar_movies_by_tags(load_tags(spark, base_dir))
+
+
+def recommend_by_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    ratings = load_clean_ratings(spark, base_dir)
+    return neighbours.recommend_by_neighbours(ratings, similarity.item_similarity(ratings))
+
+
+def recommend_by_similar_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    ratings = load_clean_ratings(spark, base_dir)
+    return neighbours.recommend_by_similar_users(ratings, similarity.user_similarity(ratings))

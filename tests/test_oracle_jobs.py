@@ -51,3 +51,20 @@ def test_candidates_match_reference_sql(spark, sf001, duck001):
 
     assert_same_rows(modelling.candidates_rated_by_others(spark, sf001), duck001.sql(candidates.CANDIDATES_RATED_BY_OTHERS_SQL))
     assert_same_rows(modelling.candidates_unseen(spark, sf001), duck001.sql(candidates.CANDIDATES_UNSEEN_SQL))
+
+
+SIMILARITY_CASES = [
+    ("item_similarity", "ITEM_SIMILARITY_SQL", "similarity"),
+    ("user_similarity", "USER_SIMILARITY_SQL", "similarity"),
+    ("similar_movies_by_tags", "SIMILAR_MOVIES_BY_TAGS_SQL", "similarity"),
+    ("recommend_by_neighbours", "RECOMMEND_BY_NEIGHBOURS_SQL", "neighbours"),
+    ("recommend_by_similar_users", "RECOMMEND_BY_SIMILAR_USERS_SQL", "neighbours"),
+]
+
+
+@pytest.mark.parametrize("name,sql,module", SIMILARITY_CASES, ids=[c[0] for c in SIMILARITY_CASES])
+def test_similarity_jobs_match_reference_sql(spark, sf001, duck001, name, sql, module):
+    import importlib
+
+    mod = importlib.import_module(f"reelwise.operators.{module}")
+    assert_same_rows(getattr(jobs, name)(spark, sf001), duck001.sql(getattr(mod, sql)))
