@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.timeparts import instant
-from reelwise.operators import activity, catalogue, history, ingest, neighbours, popularity, similarity, split
+from reelwise.operators import (
+    activity,
+    catalogue,
+    content,
+    history,
+    ingest,
+    neighbours,
+    popularity,
+    rules,
+    similarity,
+    split,
+)
 from reelwise.session import fresh_folder
 from reelwise.sources.tables import read_raw_movies, read_raw_ratings, read_raw_tags
 
@@ -196,3 +207,43 @@ def recommend_by_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
 def recommend_by_similar_users(spark: SparkSession, base_dir: str) -> DataFrame:
     ratings = load_clean_ratings(spark, base_dir)
     return neighbours.recommend_by_similar_users(ratings, similarity.user_similarity(ratings))
+
+
+# ---------------------------------------------------------------- baskets and rules
+
+
+def _basket_model(spark: SparkSession, base_dir: str):
+    baskets = rules.daily_baskets(load_clean_ratings(spark, base_dir))
+    model = rules.fit_baskets(baskets)
+    return baskets, model
+
+
+def frequent_movie_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    baskets, model = _basket_model(spark, base_dir)
+    return rules.frequent_sets(model, baskets.select(F.count(F.lit(1))).scalar())
+
+
+def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.association_rules(_basket_model(spark, base_dir)[1])
+
+
+def recommend_by_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    ratings = load_clean_ratings(spark, base_dir)
+    model = rules.fit_baskets(rules.daily_baskets(ratings))
+    return rules.recommend_by_rules(ratings, rules.association_rules(model))
+
+
+# ---------------------------------------------------------------- content
+
+
+def user_genre_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.user_genre_profiles(load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir))
+
+
+def user_top_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.user_top_genre(user_genre_profiles(spark, base_dir))
+
+
+def recommend_by_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    ratings, cat = load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir)
+    return content.recommend_by_content(content.user_genre_profiles(ratings, cat), ratings, cat)

@@ -68,3 +68,11 @@ def test_similarity_jobs_match_reference_sql(spark, sf001, duck001, name, sql, m
 
     mod = importlib.import_module(f"reelwise.operators.{module}")
     assert_same_rows(getattr(jobs, name)(spark, sf001), duck001.sql(getattr(mod, sql)))
+
+
+def test_content_jobs_match_reference_sql(spark, sf001, duck001):
+    from reelwise.operators import content
+
+    assert_same_rows(jobs.user_genre_profiles(spark, sf001), duck001.sql(content.USER_GENRE_PROFILES_SQL))
+    assert_same_rows(jobs.user_top_genre(spark, sf001), duck001.sql(content.USER_TOP_GENRE_SQL))
+    assert_same_rows(jobs.recommend_by_content(spark, sf001), duck001.sql(content.RECOMMEND_BY_CONTENT_SQL))
