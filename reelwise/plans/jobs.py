@@ -22,6 +22,7 @@ from reelwise.operators import (
     popularity,
     rules,
     similarity,
+    sketches,
     split,
 )
 from reelwise.session import fresh_folder
@@ -247,3 +248,22 @@ def user_top_genre(spark: SparkSession, base_dir: str) -> DataFrame:
 def recommend_by_content(spark: SparkSession, base_dir: str) -> DataFrame:
     ratings, cat = load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir)
     return content.recommend_by_content(content.user_genre_profiles(ratings, cat), ratings, cat)
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_daily_active(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_daily_active(ingest.good_ratings(read_raw_ratings(spark, base_dir)))
+
+
+def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_rating_quantiles(load_clean_ratings(spark, base_dir))
+
+
+def heavy_hitter_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_movies(ingest.good_ratings(read_raw_ratings(spark, base_dir)))
+
+
+def approx_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_similar_movies(load_clean_ratings(spark, base_dir))
