@@ -29,8 +29,24 @@ def _norm(v):
     return v
 
 
+def _elem_key(x):
+    if x is None:
+        return (0, 0, "")
+    if isinstance(x, bool):
+        return (1, int(x), "")
+    if isinstance(x, (int, float)):
+        return (1, x, "")
+    if isinstance(x, dt.datetime):
+        return (2, x.timestamp(), "")
+    if isinstance(x, dt.date):
+        return (2, x.toordinal(), "")
+    if isinstance(x, str):
+        return (3, 0, x)
+    return (4, 0, repr(x))
+
+
 def _key(row):
-    return tuple((0, "") if x is None else (1, x) if not isinstance(x, tuple) else (2, repr(x)) for x in row)
+    return tuple(_elem_key(x) for x in row)
 
 
 def _close(a, b) -> bool:
