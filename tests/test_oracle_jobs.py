@@ -76,3 +76,11 @@ def test_content_jobs_match_reference_sql(spark, sf001, duck001):
     assert_same_rows(jobs.user_genre_profiles(spark, sf001), duck001.sql(content.USER_GENRE_PROFILES_SQL))
     assert_same_rows(jobs.user_top_genre(spark, sf001), duck001.sql(content.USER_TOP_GENRE_SQL))
     assert_same_rows(jobs.recommend_by_content(spark, sf001), duck001.sql(content.RECOMMEND_BY_CONTENT_SQL))
+
+
+def test_rule_jobs_match_reference_sql(spark, sf001, duck001):
+    from reelwise.operators import rules
+
+    assert_same_rows(jobs.frequent_movie_sets(spark, sf001), duck001.sql(rules.FREQUENT_MOVIE_SETS_SQL))
+    assert_same_rows(jobs.association_rules(spark, sf001), duck001.sql(rules.ASSOCIATION_RULES_SQL))
+    assert_same_rows(jobs.recommend_by_rules(spark, sf001), duck001.sql(rules.RECOMMEND_BY_RULES_SQL))
