@@ -59,7 +59,8 @@ def rating_sessions(ratings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
         r.join(days.select("user_id", "day", "prev_day_last"), ["user_id", "day"])
         .withColumn("prev", F.coalesce("prev_t", "prev_day_last"))
         .withColumn("starts", (F.col("prev").isNull() | (F.col("t") - F.col("prev") > F.lit(gap))).cast("int"))
-        .withColumn("starts_in_day", F.sum("starts").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        # A range frame gives rows with equal rated_at the same count, so ties share a session.
+        .withColumn("starts_in_day", F.sum("starts").over(in_day.rangeBetween(Window.unboundedPreceding, 0)))
     )
     day_starts = r.groupBy("user_id", "day").agg(F.sum("starts").alias("n_starts"))
     day_starts = day_starts.withColumn(
@@ -136,7 +137,7 @@ RATING_SESSIONS_SQL = CLEAN_TABLES_CTE + """
   FROM clean
 ),
 s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY rated_at
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM g)
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM g)
 SELECT user_id, CAST(session_no AS INTEGER) AS session_no, min(rated_at) AS started_at, max(rated_at) AS ended_at,
        count(*) AS ratings, count(DISTINCT movie_id) AS movies
 FROM s GROUP BY user_id, session_no
