@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.checks import id_out_of_range, rating_reason
@@ -40,16 +40,41 @@ def quarantine_ratings(raw: DataFrame) -> DataFrame:
     return with_reason(raw).filter(F.col("reason").isNotNull())
 
 
+def version_key() -> Column:
+    """One orderable number per good row: rated_at, then loaded_at, then rating.
+
+    key = rated_at_us * 2^56 + loaded_at_us * 16 + 2 * rating, as DECIMAL(38, 0).
+    For good rows both times lie after 2000 and before 2112 (loaded_at_us * 16
+    < 2^56) and 2 * rating is 1..10, so the fields never overlap and comparing
+    keys compares the three fields in order.  A single fixed-width maximum
+    keeps the aggregation hash-based (a struct maximum would force Spark to
+    sort the whole table on both sides of the shuffle).
+    """
+    d = "decimal(38,0)"
+    return (
+        F.unix_micros("rated_at").cast(d) * F.lit(2**56).cast(d)
+        + F.unix_micros("loaded_at").cast(d) * F.lit(16).cast(d)
+        + (F.col("rating") * 2).cast(d)
+    )
+
+
 def current_ratings(good: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id) from validated rows.
 
     The winner has the latest rated_at, then the latest loaded_at, then the
-    highest rating.  Exact repeats cannot change the winner.
+    highest rating.  Exact repeats cannot change the winner.  The winner's
+    rated_at is the pair's latest rated_at, and its rating is read back from
+    the low bits of the largest ``version_key``.
     """
     return (
         good.groupBy("user_id", "movie_id")
-        .agg(F.max(F.struct("rated_at", "loaded_at", "rating")).alias("w"))
-        .select("user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at"))
+        .agg(F.max(version_key()).alias("k"), F.max("rated_at").alias("rated_at"))
+        .select(
+            "user_id",
+            "movie_id",
+            (F.pmod(F.col("k"), F.lit(16)).cast("double") / 2).alias("rating"),
+            "rated_at",
+        )
     )
 
 
