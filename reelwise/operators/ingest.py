@@ -104,27 +104,21 @@ def land_ratings(spark: SparkSession, raw: DataFrame, out_dir: str) -> RatingsLa
 
     Both tables are replaced on a rerun.  ``counts`` reports rows read, kept,
     superseded (good rows that lost to a newer version or were repeats) and
-    quarantined.
+    quarantined.  The raw log is scanned once per written table; the counts
+    come from the stored tables and a row count of the raw files, which
+    Parquet answers from its footers without reading column data.
     """
     clean_path, quarantine_path = f"{out_dir}/clean_ratings", f"{out_dir}/quarantine"
     write_table(clean_ratings(raw), clean_path)
     write_table(quarantine_ratings(raw), quarantine_path)
-    tally = with_reason(raw).agg(
-        F.count(F.lit(1)).alias("read"), F.count("reason").alias("quarantined")
+    read = raw.count()
+    kept = spark.read.parquet(clean_path).count()
+    quarantined = spark.read.parquet(quarantine_path).count()
+    counts = spark.createDataFrame(
+        [(read, kept, read - quarantined - kept, quarantined)],
+        "read bigint, kept bigint, superseded bigint, quarantined bigint",
     )
-    kept = spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("kept"))
-    # The two one-row tallies are combined by a join on a constant key.
-    counts = (
-        tally.withColumn("_k", F.lit(1))
-        .join(kept.withColumn("_k", F.lit(1)), "_k")
-        .select(
-            "read",
-            "kept",
-            (F.col("read") - F.col("quarantined") - F.col("kept")).alias("superseded"),
-            "quarantined",
-        )
-    )
-    write_table(counts, f"{out_dir}/ingest_counts")
+    write_table(counts.coalesce(1), f"{out_dir}/ingest_counts")
     return RatingsLanding(clean_path, quarantine_path, spark.read.parquet(f"{out_dir}/ingest_counts"))
 
 

@@ -137,3 +137,22 @@ def test_frequent_sets_and_rules_against_counting(spark, sf001):
         conf = sets[s] / sets[tuple(r["antecedent"])]
         assert abs(r["confidence"] - conf) < 1e-12 and conf >= 0.1
         assert abs(r["lift"] - conf / (sets[(r["consequent"],)] / n)) < 1e-9
+
+
+def test_als_recall_laws(spark, sf0001):
+    recall = modelling.als_recall_at_10(spark, sf0001)
+    rows = recall.collect()
+    assert rows and all(0 <= r["hits"] <= min(10, r["validation_rows"]) for r in rows)
+    s = split.warm_split(jobs.load_clean_ratings(spark, sf0001))
+    held = s.filter(F.col("split") == "validation").groupBy("user_id").count().collect()
+    assert {r["user_id"]: r["count"] for r in held} == {r["user_id"]: r["validation_rows"] for r in rows}
+
+
+def test_ingest_counts_add_up(spark, sf0001, tmp_path):
+    raw = read_raw_ratings(spark, sf0001)
+    landing = ingest.land_ratings(spark, raw, str(tmp_path / "landing"))
+    c = landing.counts.first()
+    assert c["read"] == raw.count()
+    assert c["kept"] == spark.read.parquet(landing.clean_path).count()
+    assert c["quarantined"] == ingest.quarantine_ratings(raw).count()
+    assert c["superseded"] == ingest.good_ratings(raw).count() - c["kept"]
