@@ -27,6 +27,7 @@ LATE_AFTER_HOURS = 48
 
 
 def id_out_of_range(c: Column) -> Column:
+    """True when an id is below 1 or above 2^31-1."""
     return (c < 1) | (c > MAX_ID)
 
 

@@ -72,6 +72,7 @@ TITLE_YEAR_PATTERN = r"(?s)^(.*)\((\d{4})(?:-(\d{4}))?\)$"
 
 
 def title_text(c) -> Column:
+    """The title without a trailing '(YYYY)' or '(YYYY-YYYY)' and the white space before it."""
     t = _col(c)
     return F.when(
         t.rlike(TITLE_YEAR_PATTERN),
@@ -80,11 +81,13 @@ def title_text(c) -> Column:
 
 
 def release_year(c) -> Column:
+    """The four-digit year a title ends with, or the first year of a trailing range; NULL otherwise."""
     t = _col(c)
     return F.when(t.rlike(TITLE_YEAR_PATTERN), F.regexp_extract(t, TITLE_YEAR_PATTERN, 2).cast("int"))
 
 
 def end_year(c) -> Column:
+    """The second year of a trailing '(YYYY-YYYY)' range; NULL otherwise."""
     t = _col(c)
     y = F.regexp_extract(t, TITLE_YEAR_PATTERN, 3)
     return F.when(t.rlike(TITLE_YEAR_PATTERN) & (y != ""), y.cast("int"))

@@ -174,6 +174,7 @@ def clean_tags(raw_tags: DataFrame) -> DataFrame:
 
 
 def land_tags(spark: SparkSession, raw_tags: DataFrame, out_dir: str) -> DataFrame:
+    """Write the clean tag facts under ``out_dir``, replacing an earlier copy, and return them."""
     write_table(clean_tags(raw_tags), f"{out_dir}/tags")
     return spark.read.parquet(f"{out_dir}/tags")
 

@@ -27,6 +27,7 @@ def daily_baskets(ratings: DataFrame) -> DataFrame:
 def fit_baskets(
     baskets: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT, min_confidence: float = DEFAULT_MIN_CONFIDENCE
 ) -> FPGrowthModel:
+    """Fit parallel FP-growth on the baskets' item sets with the given support and confidence."""
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
     return fp.fit(baskets.select("items"))
 

@@ -36,14 +36,17 @@ AS_OF_CUTOFF_MICROS = 1_704_067_200_000_000
 
 
 def load_clean_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean ratings (one current rating per user and movie) built from the raw log."""
     return ingest.clean_ratings(read_raw_ratings(spark, base_dir))
 
 
 def load_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean catalogue (one listing per movie, genre list) built from the raw catalogue."""
     return ingest.clean_catalogue(read_raw_movies(spark, base_dir))
 
 
 def load_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised tag facts built from the raw tags."""
     return ingest.clean_tags(read_raw_tags(spark, base_dir))
 
 
@@ -63,18 +66,22 @@ def quarantine_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the catalogue: write the clean catalogue, its quarantine and the repeated-id count; return the catalogue."""
     return ingest.land_catalogue(spark, read_raw_movies(spark, base_dir), fresh_folder(spark, "ingest_movies"))
 
 
 def ingest_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the tags: write normalised (user, movie, tag) facts; return them."""
     return ingest.land_tags(spark, read_raw_tags(spark, base_dir), fresh_folder(spark, "ingest_tags"))
 
 
 def ratings_as_of(spark: SparkSession, base_dir: str, cutoff_micros: int = AS_OF_CUTOFF_MICROS) -> DataFrame:
+    """Clean ratings exactly as they stood before a past arrival time, for reproducible training."""
     return ingest.ratings_as_of(read_raw_ratings(spark, base_dir), instant(cutoff_micros))
 
 
 def ingest_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily landing-area report: arrivals, quarantine reasons, repeats, late rows and unknown movies."""
     return history.ingest_quality_daily(read_raw_ratings(spark, base_dir), read_raw_movies(spark, base_dir))
 
 
@@ -82,51 +89,63 @@ def ingest_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per movie: rating count, mean, sample spread, min, max and first and last rating time."""
     return activity.movie_rating_stats(load_clean_ratings(spark, base_dir))
 
 
 def user_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: rating count, mean, distinct active UTC days and first and last rating time."""
     return activity.user_rating_stats(load_clean_ratings(spark, base_dir))
 
 
 def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How clean ratings spread over the star values, with each value's share."""
     return activity.rating_distribution(load_clean_ratings(spark, base_dir))
 
 
 def genre_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre: ratings (once per genre of the movie), mean, distinct raters and rated movies."""
     return activity.genre_rating_stats(load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir))
 
 
 def monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC month: ratings, active users, rated movies, newly active users and mean rating."""
     return activity.monthly_activity(load_clean_ratings(spark, base_dir))
 
 
 def genre_year_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings and mean by genre and year, with per-genre, per-year and grand totals."""
     return activity.genre_year_rollup(load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir))
 
 
 def user_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users of each first-rating month who rate again N months later."""
     return activity.user_cohort_retention(load_clean_ratings(spark, base_dir))
 
 
 def release_decade_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings, mean rating and rated movies per decade of release."""
     parts = catalogue.movie_title_parts(load_catalogue(spark, base_dir))
     return activity.release_decade_stats(load_clean_ratings(spark, base_dir), parts)
 
 
 def trending_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten movies rated most in the data's last 30 days, with their count in the 30 days before."""
     return activity.trending_movies(load_clean_ratings(spark, base_dir))
 
 
 def rating_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every later version of a user's rating of a movie with the value it replaced."""
     return history.rating_changes(read_raw_ratings(spark, base_dir))
 
 
 def rating_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's bursts of ratings separated by more than 30 minutes of silence."""
     return history.rating_sessions(load_clean_ratings(spark, base_dir))
 
 
 def user_rating_history(spark: SparkSession, base_dir: str, user_id: int = REPORT_USER) -> DataFrame:
+    """One user's current ratings with titles, newest first, as a profile page shows them."""
     return history.user_rating_history(load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir), user_id)
 
 
@@ -134,26 +153,32 @@ def user_rating_history(spark: SparkSession, base_dir: str, user_id: int = REPOR
 
 
 def movie_title_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each catalogued title split into its text and the release year or year range it ends with."""
     return catalogue.movie_title_parts(load_catalogue(spark, base_dir))
 
 
 def movie_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genre bridge table: one row per catalogued movie and genre."""
     return catalogue.movie_genres(load_catalogue(spark, base_dir))
 
 
 def movie_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct users per movie and normalised tag, with the earliest tagging time."""
     return catalogue.movie_tag_counts(load_tags(spark, base_dir))
 
 
 def enrich_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every clean rating with its catalogue title and genres (NULL for uncatalogued movies)."""
     return catalogue.enrich_ratings(load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir))
 
 
 def orphan_ratings_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rated movies missing from every catalogue row, with their rating activity."""
     return catalogue.orphan_ratings_report(load_clean_ratings(spark, base_dir), read_raw_movies(spark, base_dir))
 
 
 def catalogue_duplicates_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue ids listed more than once: listings, distinct titles and the title kept."""
     raw = read_raw_movies(spark, base_dir)
     return catalogue.catalogue_duplicates_report(raw, ingest.clean_catalogue(raw))
 
@@ -162,14 +187,17 @@ def catalogue_duplicates_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def popular_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Popularity recommender: the same ten best-rated movies (at least 10 ratings) for everyone."""
     return popularity.popular_movies(load_clean_ratings(spark, base_dir))
 
 
 def top_movies_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-rated catalogued movies of each genre among those with at least 10 ratings."""
     return popularity.top_movies_per_genre(load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir))
 
 
 def recommend_popular_unseen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cold-start fallback: each user's ten most popular movies not yet rated."""
     return popularity.recommend_popular_unseen(load_clean_ratings(spark, base_dir))
 
 
@@ -177,10 +205,12 @@ def recommend_popular_unseen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def warm_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stable 8:1 hash split into train and validation with cold held-out rows moved to train."""
     return split.warm_split(load_clean_ratings(spark, base_dir))
 
 
 def random_split_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seeded random 8:1 split with the same warm repair, as a sampling job."""
     return split.random_split(load_clean_ratings(spark, base_dir))
 
 
@@ -189,23 +219,28 @@ def random_split_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def item_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each movie's 20 most similar movies by cosine of rating vectors (at least 5 common raters)."""
     return similarity.item_similarity(load_clean_ratings(spark, base_dir))
 
 
 def user_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's 20 most similar users by cosine of rating vectors (at least 5 common movies)."""
     return similarity.user_similarity(load_clean_ratings(spark, base_dir))
 
 
 def similar_movies_by_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each movie's ten most similar movies by Jaccard overlap of their tag sets."""
     return similarity.similar_movies_by_tags(load_tags(spark, base_dir))
 
 
 def recommend_by_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item-based collaborative filtering: ten predicted ratings per user from similar movies."""
     ratings = load_clean_ratings(spark, base_dir)
     return neighbours.recommend_by_neighbours(ratings, similarity.item_similarity(ratings))
 
 
 def recommend_by_similar_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User-based collaborative filtering: ten predicted ratings per user from similar users."""
     ratings = load_clean_ratings(spark, base_dir)
     return neighbours.recommend_by_similar_users(ratings, similarity.user_similarity(ratings))
 
@@ -220,15 +255,18 @@ def _basket_model(spark: SparkSession, base_dir: str):
 
 
 def frequent_movie_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of movies rated together by one user on one UTC day in at least 0.5% of such baskets."""
     baskets, model = _basket_model(spark, base_dir)
     return rules.frequent_sets(model, baskets.select(F.count(F.lit(1))).scalar())
 
 
 def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """If-then rules between same-day movies with confidence at least 0.1, with lift and support."""
     return rules.association_rules(_basket_model(spark, base_dir)[1])
 
 
 def recommend_by_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's ten best consequents of rules whose whole antecedent the user rated."""
     ratings = load_clean_ratings(spark, base_dir)
     model = rules.fit_baskets(rules.daily_baskets(ratings))
     return rules.recommend_by_rules(ratings, rules.association_rules(model))
@@ -238,14 +276,17 @@ def recommend_by_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_genre_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and genre: the sum and count of the user's ratings of movies in that genre."""
     return content.user_genre_profiles(load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir))
 
 
 def user_top_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's genre of largest rating weight, for segmentation and content fallback."""
     return content.user_top_genre(user_genre_profiles(spark, base_dir))
 
 
 def recommend_by_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's ten unrated catalogue movies with the best cosine to their genre profile."""
     ratings, cat = load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir)
     return content.recommend_by_content(content.user_genre_profiles(ratings, cat), ratings, cat)
 
@@ -254,16 +295,20 @@ def recommend_by_content(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_daily_active(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: exact rows and HyperLogLog estimates of distinct users and movies."""
     return sketches.approx_daily_active(ingest.good_ratings(read_raw_ratings(spark, base_dir)))
 
 
 def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile rating of movies with at least 10 ratings."""
     return sketches.approx_rating_quantiles(load_clean_ratings(spark, base_dir))
 
 
 def heavy_hitter_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies holding at least 1% of good rating rows, found in one pass with a frequent-items sketch."""
     return sketches.heavy_hitter_movies(ingest.good_ratings(read_raw_ratings(spark, base_dir)))
 
 
 def approx_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movie pairs with high rater-set Jaccard, found by MinHash LSH and verified exactly."""
     return sketches.approx_similar_movies(load_clean_ratings(spark, base_dir))

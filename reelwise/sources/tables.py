@@ -43,6 +43,7 @@ TAGS_TABLE = "movie_tags"
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """The Parquet path of table ``name`` in folder ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
