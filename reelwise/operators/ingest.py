@@ -58,6 +58,12 @@ def version_key() -> Column:
     )
 
 
+def rating_of_key(key) -> Column:
+    """The rating stored in the low bits of a ``version_key``."""
+    k = F.col(key) if isinstance(key, str) else key
+    return F.pmod(k, F.lit(16)).cast("double") / 2
+
+
 def current_ratings(good: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id) from validated rows.
 
@@ -72,7 +78,7 @@ def current_ratings(good: DataFrame) -> DataFrame:
         .select(
             "user_id",
             "movie_id",
-            (F.pmod(F.col("k"), F.lit(16)).cast("double") / 2).alias("rating"),
+            rating_of_key("k").alias("rating"),
             "rated_at",
         )
     )
