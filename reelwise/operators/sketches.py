@@ -111,9 +111,21 @@ def approx_similar_movies(
         .select(F.col("x.movie_id").alias("a"), F.col("y.movie_id").alias("b"))
         .distinct()
     )
-    # Exact |U(a) ∩ U(b)| for the candidate pairs only.
+    # Exact |U(a) ∩ U(b)| for the candidate pairs only.  Each pair is walked
+    # from its smaller audience, so a blockbuster in a pair costs the size of
+    # the other movie's audience, not its own.
+    n_of = sizes.select(F.col("movie_id").alias("m"), F.col("n"))
+    oriented = (
+        candidates.join(n_of.withColumnRenamed("m", "a").withColumnRenamed("n", "n_a"), "a")
+        .join(n_of.withColumnRenamed("m", "b").withColumnRenamed("n", "n_b"), "b")
+        .select(
+            F.when(F.col("n_a") <= F.col("n_b"), F.col("a")).otherwise(F.col("b")).alias("small"),
+            F.when(F.col("n_a") <= F.col("n_b"), F.col("b")).otherwise(F.col("a")).alias("large"),
+        )
+    )
     shared = (
-        candidates.join(eligible.select(F.col("movie_id").alias("a"), "user_id"), "a")
+        oriented.select(F.col("small").alias("a"), F.col("large").alias("b"))
+        .join(eligible.select(F.col("movie_id").alias("a"), "user_id"), "a")
         .join(eligible.select(F.col("movie_id").alias("b"), "user_id"), ["b", "user_id"])
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("shared"))

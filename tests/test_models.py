@@ -156,3 +156,17 @@ def test_ingest_counts_add_up(spark, sf0001, tmp_path):
     assert c["kept"] == spark.read.parquet(landing.clean_path).count()
     assert c["quarantined"] == ingest.quarantine_ratings(raw).count()
     assert c["superseded"] == ingest.good_ratings(raw).count() - c["kept"]
+
+
+def test_approx_similar_movies_finds_planted_pairs(spark):
+    """Made-up raters: movies 1-2 share most raters, 3-4 share half, 5-6 share few."""
+    rows = []
+    rows += [(u, 1) for u in range(100)] + [(u, 2) for u in range(5, 100)]  # jaccard 0.95
+    rows += [(u, 3) for u in range(200, 260)] + [(u, 4) for u in range(230, 290)]  # 30/90 = 0.33
+    rows += [(u, 5) for u in range(300, 340)] + [(u, 6) for u in range(336, 376)]  # 4/76 = 0.05
+    rows += [(u, 7) for u in range(1, 4)]  # too few raters
+    r = spark.createDataFrame([(u, m, 3.0) for u, m in rows], "user_id bigint, movie_id bigint, rating double")
+    got = {(x["movie_id"], x["neighbour_id"]): x["jaccard_estimate"] for x in sketches.approx_similar_movies(r).collect()}
+    assert got[(1, 2)] == got[(2, 1)] == 95 / 100
+    assert all(v >= 0.2 for v in got.values())
+    assert not any(7 in k for k in got) and (5, 6) not in got
