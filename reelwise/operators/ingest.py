@@ -165,6 +165,11 @@ def land_catalogue(spark: SparkSession, raw_movies: DataFrame, out_dir: str) ->
     return spark.read.parquet(f"{out_dir}/catalogue")
 
 
+def normalised_tag_rows(raw_tags: DataFrame) -> DataFrame:
+    """Every raw tag row with its tag normalised; rows whose tag normalises to nothing are dropped."""
+    return raw_tags.withColumn("tag", normalise_tag("tag")).filter(F.col("tag").isNotNull())
+
+
 def clean_tags(raw_tags: DataFrame) -> DataFrame:
     """Normalised tag facts: one row per (user_id, movie_id, tag).
 
@@ -172,8 +177,7 @@ def clean_tags(raw_tags: DataFrame) -> DataFrame:
     (repeats included) that normalise to the fact.
     """
     return (
-        raw_tags.withColumn("tag", normalise_tag("tag"))
-        .filter(F.col("tag").isNotNull())
+        normalised_tag_rows(raw_tags)
         .groupBy("user_id", "movie_id", "tag")
         .agg(F.min("tagged_at").alias("first_at"), F.count(F.lit(1)).alias("times"))
     )

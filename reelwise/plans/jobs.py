@@ -167,6 +167,11 @@ def movie_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalogue.movie_tag_counts(load_tags(spark, base_dir))
 
 
+def tag_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, the ten tags whose distinct taggers grew most over the previous month."""
+    return catalogue.tag_trends(ingest.normalised_tag_rows(read_raw_tags(spark, base_dir)))
+
+
 def enrich_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every clean rating with its catalogue title and genres (NULL for uncatalogued movies)."""
     return catalogue.enrich_ratings(load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir))

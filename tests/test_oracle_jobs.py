@@ -26,6 +26,7 @@ CASES = [
     (jobs.movie_title_parts, catalogue.MOVIE_TITLE_PARTS_SQL),
     (jobs.movie_genres, catalogue.MOVIE_GENRES_SQL),
     (jobs.movie_tag_counts, catalogue.MOVIE_TAG_COUNTS_SQL),
+    (jobs.tag_trends, catalogue.TAG_TRENDS_SQL),
     (jobs.enrich_ratings, catalogue.ENRICH_RATINGS_SQL),
     (jobs.orphan_ratings_report, catalogue.ORPHAN_RATINGS_REPORT_SQL),
     (jobs.catalogue_duplicates_report, catalogue.CATALOGUE_DUPLICATES_REPORT_SQL),
