@@ -7,9 +7,9 @@ answer that, but only for suffixes that begin alike is any sorting needed:
 * Every ``length``-byte string picks the ``GRAM``-byte string in it with the
   lowest hash.  Equal strings pick alike, so the picked grams are the initial
   buckets, and neighbouring strings mostly share one.
-* A gram picked once can't belong to a repeated string.  The others are noted
-  in a bit filter of bounded size, and only their surroundings are sent on,
-  once per distinct surrounding.
+* A gram picked once can't belong to a repeated string.  One that always has the
+  same surroundings is repeated with all of them.  Only of the others, which a
+  bit filter of bounded size notes, the surrounding bytes are sent on.
 * Within a bucket, suffixes are refined: first by their leading bytes, then
   again and again by the pair of bucket numbers at their start and at a later
   offset, which doubles the compared length each time, up to ``length`` bytes.
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.common import stored, text_or_empty
 
-LENGTH, GRAM = 200, 100
+LENGTH, GRAM = 200, 64
 #: Positions handled at a time; their numbers fit the low bits of a packed hash.
 SLAB, LOW = 1 << 18, 20
 #: The filter has about this many bits for each repeated gram, and never more than 2**30.
@@ -86,15 +86,25 @@ def _bytes(text: str) -> np.ndarray:
 
 
 def _repeated_grams(texts: DataFrame) -> DataFrame:
-    """Hashes of the grams that are picked more than once."""
+    """Grams that are picked more than once, with the lowest and highest hash of their surroundings."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [g for text in batch.column("text") for g, *_ in picks(_bytes(text.as_py()))]
-            grams, n = np.unique(np.concatenate(found) if found else np.empty(0, np.uint64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
-
-    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).filter("n > 1").select("gram")
+            found = [(g, a) for text in batch.column("text") for g, _, _, a in picks(_bytes(text.as_py()))]
+            if found:
+                grams, around = (np.concatenate(x).view(np.int64) for x in zip(*found))
+                order = np.lexsort((around, grams))
+                grams, around = grams[order], around[order]
+                first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+                last = np.append(first[1:], len(grams)) - 1
+                columns = [grams[first], last - first + 1, around[first], around[last]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "n", "low", "high"])
+
+    counts = texts.select("text").mapInArrow(count, "gram long, n long, low long, high long")
+    return (
+        counts.groupBy("gram").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .filter("n > 1").drop("n")
+    )
 
 
 def _bit_filter(grams: DataFrame) -> tuple[np.ndarray, int]:
@@ -109,41 +119,60 @@ def _bit_filter(grams: DataFrame) -> tuple[np.ndarray, int]:
     return out.view(np.uint64), bits
 
 
-def _surroundings(texts: DataFrame, filter_: tuple[np.ndarray, int]) -> DataFrame:
-    """Per document and distinct surrounding of a possibly repeated gram: where it starts, and its bytes.
+def _hits(data: np.ndarray, filter_: tuple[np.ndarray, int]) -> Iterator[tuple[tuple[int, int], int, int]]:
+    """Gram and surroundings, first and last start, of the runs whose gram the filter holds."""
+    words, bits = filter_
+    for grams, first, last, around in picks(data):
+        bit = grams >> np.uint64(64 - bits)
+        hit = np.flatnonzero(words[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
+        names = zip(grams[hit].view(np.int64).tolist(), around[hit].view(np.int64).tolist())
+        yield from zip(names, first[hit].tolist(), last[hit].tolist())
 
-    Each task sends the bytes of a surrounding only the first time.
-    """
+
+def _places(texts: DataFrame, filter_: tuple[np.ndarray, int]) -> DataFrame:
+    """Per document and distinct surrounding of a gram in the filter: its width, and where it starts."""
     shared = texts.sparkSession.sparkContext.broadcast(filter_)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, bits = shared.value
-        sent: set[tuple[int, int]] = set()
         for batch in batches:
-            columns: list[list] = [[] for _ in range(5)]
+            rows: dict[tuple, list[int]] = {}
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
+                for name, a, b in _hits(_bytes(text.as_py()), shared.value):
+                    rows.setdefault((key, *name, b - a + 1), []).append(a)
+            keys, grams, around, widths = zip(*rows) if rows else ((), (), (), ())
+            columns = [pa.array(c, pa.int64()) for c in (keys, grams, around)]
+            columns += [pa.array(widths, pa.int32()), pa.array(list(rows.values()), pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "gram", "around", "width", "starts"])
+
+    return texts.mapInArrow(find, "key long, gram long, around long, width int, starts array<int>")
+
+
+def _surroundings(texts: DataFrame, filter_: tuple[np.ndarray, int]) -> DataFrame:
+    """Bytes and number of every distinct surrounding of a gram in the filter, summed up within each task."""
+    shared = texts.sparkSession.sparkContext.broadcast(filter_)
+
+    def send(rows: dict[tuple[int, int], list]) -> pa.RecordBatch:
+        grams, around = zip(*rows) if rows else ((), ())
+        n, bodies = zip(*rows.values()) if rows else ((), ())
+        columns = [pa.array(c, pa.int64()) for c in (grams, around, n)] + [pa.array(bodies, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["gram", "around", "n", "body"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: dict[tuple[int, int], list] = {}
+        for batch in batches:
+            for text in batch.column("text"):
                 data = _bytes(text.as_py())
-                whole, own = data.tobytes(), {}
-                for grams, first, last, around in picks(data):
-                    bit = grams >> np.uint64(64 - bits)
-                    hit = np.flatnonzero(words[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
-                    names = zip(grams[hit].view(np.int64).tolist(), around[hit].view(np.int64).tolist())
-                    for name, a, b in zip(names, first[hit].tolist(), last[hit].tolist()):
-                        own.setdefault(name, (b, []))[1].append(a)
-                for name, (b, starts) in own.items():
-                    new = name not in sent
-                    if new:
-                        sent.add(name)
-                    row = (key, *name, starts, whole[starts[0] : b + LENGTH] if new else None)
-                    for column, value in zip(columns, row):
-                        column.append(value)
-                if len(sent) > 1_000_000:
-                    sent.clear()
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.binary())
-            names = ["key", "gram", "around", "starts", "body"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-
-    return texts.mapInArrow(find, "key long, gram long, around long, starts array<int>, body binary")
+                for name, a, b in _hits(data, shared.value):
+                    if name in rows:
+                        rows[name][0] += 1
+                    else:
+                        rows[name] = [1, data[a : b + LENGTH].tobytes()]
+                if len(rows) > 200_000:
+                    yield send(rows)
+                    rows = {}
+        yield send(rows)
+
+    return texts.select("text").mapInArrow(find, "gram long, around long, n long, body binary")
 
 
 def refine(bodies: list[bytes], buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,15 +269,20 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     are the remaining bytes, ``n_spans`` the removed runs.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(doc_id), F.col(text)).alias("key"), text_or_empty(text).alias("text"))
+    texts_by_key = texts.select("key", "text")
     repeated = stored(_repeated_grams(texts), "passage-grams")
-    found = stored(_surroundings(texts.select("key", "text"), _bit_filter(repeated)), "passage-surroundings")
-    bodies = found.groupBy("gram", "around").agg(F.sum(F.size("starts")).alias("n"), F.max("body").alias("body"))
-    sorted_ = bodies.repartition("gram").sortWithinPartitions("gram")
-    runs = sorted_.mapInPandas(_by_bucket, "gram long, around long, low long, high long")
+    # One shuffle brings a bucket together; summing up its surroundings also sorts it.
+    bodies = (
+        _surroundings(texts, _bit_filter(repeated.filter("low != high"))).repartition("gram")
+        .groupBy("gram", "around").agg(F.sum("n").alias("n"), F.max("body").alias("body"))
+        .sortWithinPartitions("gram", "around")
+    )
+    refined = bodies.mapInPandas(_by_bucket, "gram long, around long, low long, high long")
+    alike = repeated.filter("low = high").selectExpr("gram", "low as around", "0L as low", "null as high")
     cuts = (
-        found.select("key", "gram", "around", "starts").join(runs, ["gram", "around"])
-        .select("key", "low", "high", F.explode("starts").alias("at"))
-        .select("key", F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high") + LENGTH - 1).alias("high")).alias("cut"))
+        _places(texts_by_key, _bit_filter(repeated)).join(refined.unionByName(alike), ["gram", "around"])
+        .select("key", "low", F.coalesce("high", "width").alias("high"), F.explode("starts").alias("at"))
+        .select("key", F.struct((F.col("at") + F.col("low")).cast("int").alias("low"), (F.col("at") + F.col("high") + LENGTH - 1).cast("int").alias("high")).alias("cut"))
         .groupBy("key").agg(F.collect_set("cut").alias("cuts"))
     )
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
