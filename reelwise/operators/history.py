@@ -14,7 +14,6 @@ from reelwise.operators.ingest import (
     good_ratings,
     with_reason,
 )
-from reelwise.operators.topk import number_rows
 
 SESSION_GAP_MINUTES = 30
 
@@ -81,7 +80,9 @@ def rating_sessions(ratings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
 def user_rating_history(ratings: DataFrame, catalogue: DataFrame, user_id: int) -> DataFrame:
     """One user's current ratings with titles, newest first, numbered by position."""
     mine = ratings.filter(F.col("user_id") == F.lit(user_id))
-    numbered = number_rows(mine, [F.desc("rated_at"), F.asc("movie_id")], "position")
+    # One user's current ratings are at most as many as the movies.
+    newest = Window.partitionBy("user_id").orderBy(F.desc("rated_at"), F.asc("movie_id"))
+    numbered = mine.withColumn("position", F.row_number().over(newest))
     return numbered.join(catalogue.select("movie_id", "title"), "movie_id", "left").select(
         "position", "movie_id", "title", "rating", "rated_at"
     )

@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.session import fresh_folder
+from reelwise.sources.storage import write_and_read
+
 
 def top_k_per_group(
     df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
@@ -35,9 +38,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], col_name: str, partition
     Rows are range-partitioned on the ordering, numbered inside each range,
     and shifted by the row count of all earlier ranges.  ``order`` must be a
     total order (unique per row) for the numbering to be deterministic.
+
+    The ranges are stored first.  Their bounds come from a sample, and counting
+    and numbering must see the same ones.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = write_and_read(df.sparkSession, ranged, fresh_folder(df.sparkSession, "numbered"))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )

@@ -23,27 +23,20 @@ from pyspark.sql import functions as F
 from reelwise.functions.timeparts import utc_date
 from reelwise.operators.ingest import good_ratings, quarantine_ratings
 from reelwise.session import fresh_folder
-from reelwise.sources.storage import write_partitions
+from reelwise.sources.storage import read_json_if_any, write_partitions
 from reelwise.sources.tables import read_raw_ratings
 
 TARGET_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "loaded_at"]
 
 
-def _commits(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.json(f"{target}/_commits")
-    except Exception:
-        return None
-
-
-def committed_state(spark: SparkSession, target: str) -> tuple[int, set]:
-    """(latest committed version, set of applied days as ISO strings)."""
-    commits = _commits(spark, target)
+def committed_state(spark: SparkSession, target: str) -> tuple[int, dict[str, int]]:
+    """(latest committed version, rows applied of each day by its ISO string)."""
+    commits = read_json_if_any(spark, f"{target}/_commits")
     if commits is None:
-        return 0, set()
-    # One row per applied day: bounded by the calendar span of the log.
-    rows = commits.select("seq", "day").collect()
-    return max(r["seq"] for r in rows), {r["day"] for r in rows}
+        return 0, {}
+    # A few rows per applied day: bounded by the calendar span of the log.
+    rows = sorted(commits.select("seq", "day", "rows").collect(), key=lambda r: r["seq"])
+    return rows[-1]["seq"], {r["day"]: r["rows"] for r in rows}
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
@@ -57,12 +50,16 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
 def apply_batches(
     spark: SparkSession, raw: DataFrame, target: str, days_per_commit: int = 366, max_commits: int | None = None
 ) -> None:
-    """Apply every pending day of ``raw`` to ``target``, oldest first."""
+    """Apply every pending day of ``raw`` to ``target``, oldest first.
+
+    A day is pending until all of its rows are applied; one that has got more
+    rows since is merged again, which changes nothing for the rows already in.
+    """
     version, applied = committed_state(spark, target)
     day = utc_date("loaded_at")
     # One row per arrival day: bounded by the calendar span of the log.
-    days = sorted(r["d"].isoformat() for r in raw.select(day.alias("d")).distinct().collect())
-    pending = [d for d in days if d not in applied]
+    arrived = {r["d"].isoformat(): r["count"] for r in raw.groupBy(day.alias("d")).count().collect()}
+    pending = sorted(d for d, rows in arrived.items() if applied.get(d) != rows)
     commits = 0
     for start in range(0, len(pending), days_per_commit):
         if max_commits is not None and commits >= max_commits:
@@ -82,7 +79,7 @@ def apply_batches(
         )
         version += 1
         merged.write.mode("overwrite").parquet(f"{target}/v={version}")
-        record = spark.createDataFrame([(version, d) for d in chunk], "seq int, day string")
+        record = spark.createDataFrame([(version, d, arrived[d]) for d in chunk], "seq int, day string, rows long")
         record.coalesce(1).write.mode("overwrite").json(f"{target}/_commits/seq={version}")
         commits += 1
 

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from reelwise.sources.storage import write_partitions
 
 
-def write_outbox(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
-    """Write ``messages`` into the outbox at ``path`` and return that run's stored rows.
+def write_outbox(spark: SparkSession, messages: DataFrame, path: str, run_id: str) -> DataFrame:
+    """Write the ``messages`` of one run into the outbox at ``path`` and return that run's stored rows.
 
     Only the run_id partitions present in ``messages`` are replaced, so a
     rerun of a run leaves exactly one copy of its messages and other runs
     are untouched.
     """
-    runs = [r["run_id"] for r in messages.select("run_id").distinct().collect()]
     write_partitions(messages, path, ["run_id"])
-    return spark.read.parquet(path).filter(F.col("run_id").isin(runs)).select("run_id", "user_id", "subject", "body")
+    return spark.read.parquet(path).filter(F.col("run_id") == run_id).select("run_id", "user_id", "subject", "body")

@@ -1,10 +1,8 @@
 """CSV readers with declared schemas.
 
 Types are never inferred: each column is parsed as declared, and a field that
-does not parse becomes NULL instead of failing the job or changing the
-column's type.  Quoted fields may hold commas, doubled quotes and line
-breaks, so files are read with ``multiLine`` (one task per file; a landing
-area of many files still reads in parallel).
+does not parse never fails the job or changes the column's type.  Quoted fields may hold commas, doubled quotes and line
+breaks, so catalogue files are read with ``multiLine``, one task per file.
 """
 
 from __future__ import annotations
@@ -46,24 +44,36 @@ class CsvRead:
     rejects: DataFrame
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> CsvRead:
+def _read(spark: SparkSession, path: str, schema: T.StructType, whole_lines: bool, **options: str) -> CsvRead:
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    df = spark.read.schema(with_corrupt).options(**CSV_OPTIONS).csv(path)
-    # The corrupt-record column must be selected before any filter on it.
-    df = df.withColumn("_file", F.col("_metadata.file_path")).cache()
-    rows = df.select(*schema.fieldNames())
-    rejects = df.filter(F.col(CORRUPT).isNotNull()).select(F.col("_file").alias("file"), F.col(CORRUPT).alias("line"))
+    df = spark.read.schema(with_corrupt).options(**CSV_OPTIONS | options).csv(path)
+    df = df.withColumn("_file", F.col("_metadata.file_path"))
+    rows = (df.filter(F.col(CORRUPT).isNull()) if whole_lines else df).select(*schema.fieldNames())
+    # Spark fills the corrupt-record column only when it parses data columns too.
+    parsed = F.count(F.when(F.coalesce(*[F.col(f).cast("string") for f in schema.fieldNames()]).isNotNull(), 1))
+    rejects = (
+        df.filter(F.col(CORRUPT).isNotNull()).groupBy(F.col("_file").alias("file"), F.col(CORRUPT).alias("line"))
+        .agg(F.count(F.lit(1)).alias("times"), parsed.alias("partly_parsed"))
+    )
     return CsvRead(rows, rejects)
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> CsvRead:
-    """Catalogue CSV (movieId,title,genres) as (movie_id, title, genres); rows and rejected lines."""
-    return _read(spark, path, MOVIES_SCHEMA)
+    """Catalogue CSV (movieId,title,genres) as (movie_id, title, genres).
+
+    A line that doesn't parse gives no row and is among the rejects.
+    """
+    return _read(spark, path, MOVIES_SCHEMA, whole_lines=True)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> CsvRead:
-    """Rating CSV (userId,movieId,rating,timestamp,loaded) with the raw rating schema."""
-    return _read(spark, path, RATINGS_SCHEMA)
+    """Rating CSV (userId,movieId,rating,timestamp,loaded) with the raw rating schema.
+
+    A field that doesn't parse is NULL in its row, which ingest then judges; its
+    line is among the rejects too.  No field holds a line break, so large files
+    are read in parts.
+    """
+    return _read(spark, path, RATINGS_SCHEMA, whole_lines=False, multiLine="false")
 
 
 def write_csv(df: DataFrame, path: str, header: list[str]) -> None:

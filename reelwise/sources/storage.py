@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,3 +32,16 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, **kwargs) -> D
     """Write ``df`` and return the stored table, which also cuts the lineage."""
     write_table(df, path, **kwargs)
     return spark.read.parquet(path)
+
+
+def read_json_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The JSON table at ``path``, or None if nothing was ever written there.
+
+    Any other read error is raised: it doesn't mean that there is no table.
+    """
+    try:
+        return spark.read.json(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -21,3 +21,11 @@ def test_incremental_matches_ingest_after_stops(spark, sf0001, tmp_path):
 
 def test_incremental_job_matches_ingest(spark, sf001, duck001):
     assert_same_rows(incremental.incremental_ratings_merge(spark, sf001), duck001.sql(ingest.INGEST_RATINGS_SQL))
+
+
+def test_rows_that_land_later_on_an_applied_day_are_merged(spark, sf0001, tmp_path):
+    raw = read_raw_ratings(spark, sf0001)
+    target = str(tmp_path / "ratings")
+    incremental.apply_batches(spark, raw.filter("hour(loaded_at) < 12"), target, days_per_commit=5000)
+    incremental.apply_batches(spark, raw, target, days_per_commit=5000)
+    assert_same_rows(incremental.read_target(spark, target), ingest.clean_ratings(raw).collect())
