@@ -98,6 +98,7 @@ class Chain:
         emit[:n] = np.exp(scores - scores.max(axis=1, keepdims=True))
         fresh = np.zeros(rows * SEGMENT, dtype=bool)
         fresh[begins] = True
+        fresh[n:] = True  # what fills up the last segment tells nothing about the words before it
         emit, fresh = emit.reshape(rows, SEGMENT, k), fresh.reshape(rows, SEGMENT)
 
         def move(t: int) -> np.ndarray:

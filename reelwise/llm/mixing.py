@@ -89,8 +89,8 @@ def _position(size: Column, draw: Column, rest: Column, weighted: Column) -> Col
     sample keeps many documents for its words.  Random odds over inclusion
     odds, q, are mapped to q / (1 + q), which keeps their order.
     """
-    u = (F.shiftrightunsigned(draw, 11) + F.lit(0.5)) / F.lit(float(2**53))
-    p = F.least(F.greatest(rest / weighted / F.sqrt(size), F.lit(1e-9)), F.lit(1 - 1e-9))
+    u = (F.shiftrightunsigned(draw, 12) + F.lit(0.5)) / F.lit(float(2**52))
+    p = F.least(F.greatest(rest / F.greatest(weighted, F.lit(1.0)) / F.sqrt(F.greatest(size, F.lit(1))), F.lit(1e-9)), F.lit(1 - 1e-9))
     q = (u / (1 - u)) / (p / (1 - p))
     return q / (1 + q)
 
@@ -198,7 +198,7 @@ def mix_documents(
         F.xxhash64(F.lit(seed), F.col(named["doc_id"]), F.col(named["text"])).alias("draw"),
     )
     pieces = F.expr(
-        "transform(sequence(1L, cast(ceil(taken / size) as bigint)), i -> least(size, taken - (i - 1) * size))"
+        "transform(sequence(1L, cast(ceil(taken / greatest(size, 1L)) as bigint)), i -> least(size, taken - (i - 1) * size))"
     )
     # A word with the white space before it: joined again, a prefix of these is a prefix of the text.
     first_words = F.array_join(
