@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,8 +28,12 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.common import text_or_empty
 
-#: How the byte-pair ranks expect a text to be split.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the byte-pair ranks expect a text to be split, but for runs of white
+#: space before a word: their last character goes with the word.  ``RUN`` cuts
+#: them off first, because a look-ahead in this pattern would double the time.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+RUN = re.compile(f"(?<![{SPACE}])([{SPACE}]+)(?=[{SPACE}][^{SPACE}])")
 RANKS = "byte_bpe_50k.tiktoken"
 
 SCHEMA = (
@@ -92,6 +97,11 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def token_ids(words: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a whole text."""
+    return [i for part in RUN.split(text) for i in words.encode_ordinary(part)]
+
+
 def _batch(pieces: list[tuple[int | None, int, np.ndarray]], length: int, end: int) -> pa.RecordBatch:
     columns: list[list] = [[] for _ in range(6)]
     for chosen in best_fit_decreasing([len(p[2]) for p in pieces], length):
@@ -134,7 +144,7 @@ def pack_tokens(
         pieces, waiting = [], 0
         for batch in batches:
             for key, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*words.encode_ordinary(body.as_py()), end], dtype=kind)
+                ids = np.array([*token_ids(words, body.as_py()), end], dtype=kind)
                 for start in range(0, len(ids), length):
                     pieces.append((key, start, ids[start : start + length]))
                 waiting += len(ids)
