@@ -1,9 +1,11 @@
 """Toxicity of texts whose insults may be disguised.
 
 A noisy channel writes words with digits and signs for letters, with gaps
-between letters, or with letters held down.  Every stretch that looks so
-becomes a lattice of the letters it may stand for, and the Viterbi path through
-it under a trigram model of characters restores the word.  Text without such
+between letters, or with letters held down.  Every stretch that looks so,
+however long, becomes a lattice of the letters it may stand for, and the Viterbi
+path through it under a trigram model of characters restores the word.  A gap
+between single letters may also end a word; there the path runs over words that
+the labelled texts use, and the character model reads what is left.  Text without such
 stretches has only one path and passes as it is.  The restored text is scored
 by a logistic regression on words that labelled toxic texts share.
 
@@ -36,15 +38,16 @@ SIGNS = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou",
 }
 LETTER, SIGN, GAP = r"[^\W\d_]", r"[0-9@$!|+*]", r"[ .\-_*]"
-#: Single letters set apart, or a word with a sign before a letter, a digit after one, or a letter held down.
+#: Single letters set apart, or a word with a sign before a letter, a digit or a sign that is no punctuation after one, or a letter held down.
 DISGUISED = re.compile(
     rf"(?<![\w@$!|+*])(?:(?:{LETTER}|{SIGN})(?:{GAP}(?:{LETTER}|[0-9@$!|]))+(?!\w)"
-    rf"|(?=[\w@$!|+*]*?(?:{SIGN}{LETTER}|{LETTER}[0-9]|({LETTER})\1\1))[\w@$!|+*]+)",
+    rf"|(?=[\w@$!|+*]*?(?:{SIGN}{LETTER}|{LETTER}[0-9@$|+]|({LETTER})\1\1))[\w@$!|+*]+)",
     re.I,
 )
+SET_APART = re.compile(rf".(?:{GAP}.)+", re.S)
 WORD = re.compile(rf"{LETTER}+")
-#: No word is written with more signs than this; longer stretches are keys or data.
-LONGEST = 48
+#: Longer stretches hardly come again, so what they stand for isn't kept.
+KEPT = 48
 SYMBOLS = 27
 
 
@@ -91,6 +94,20 @@ class Restorer:
     #: What a letter is worth, so that paths with fewer letters don't win by length.
     bonus: float = 2.0
     known: dict[str, str] = field(default_factory=dict)
+    #: Log-probabilities of words, and of what they begin with (None if that is no word).
+    lexicon: dict[str, float | None] = field(default_factory=dict)
+    #: Log-probability that a word is in no lexicon.
+    new: float = 0.0
+
+    def learn(self, texts: Iterable[str]) -> None:
+        """Take the lexicon from texts, without their single letters set apart."""
+        plain = lambda m: " " if SET_APART.fullmatch(m[0]) else self.restore(m[0])
+        counts = Counter(w for text in texts for w in WORD.findall(DISGUISED.sub(plain, text).lower()))
+        total = counts.total() + 1
+        self.new = -float(np.log(total))
+        self.lexicon = {w[:i]: None for w in counts for i in range(1, len(w))}
+        self.lexicon |= {w: float(np.log(n / total)) for w, n in counts.items()}
+        self.known.clear()
 
     def lattice(self, written: str) -> list[list[str]]:
         """Per place, the strings it may stand for; a run of one letter may be one or two."""
@@ -100,33 +117,71 @@ class Restorer:
             if sign.isalpha():
                 places.append([sign * k for k in range(1, min(n, 2) + 1)] if n != 2 else [sign * 2])
             elif sign in SIGNS:
-                places += [[*SIGNS[sign], *([""] if sign in "*!|" else [])]] * n
+                # Of a sign held down, all but the first may stand for nothing.
+                first = [*SIGNS[sign], *([""] if sign in "*!|" else [])]
+                places += [first] + [first if n < 3 or "" in first else [*first, ""]] * (n - 1)
         return places
 
     def restore(self, written: str) -> str:
-        if len(written) > LONGEST:
-            return written
-        if written not in self.known:
+        if written in self.known:
+            return self.known[written]
+        if SET_APART.fullmatch(written):
+            found = self.divide([[*SIGNS.get(c, [c.lower()])] for c in written[::2]])
+        else:
+            found = self.decode(self.lattice(written))
+        if len(written) <= KEPT:
             if len(self.known) > 100_000:
                 self.known.clear()
-            self.known[written] = self.decode(self.lattice(written))
-        return self.known[written]
+            self.known[written] = found
+        return found
+
+    def divide(self, places: list[list[str]]) -> str:
+        """The likeliest words that letters set apart spell; each letter of a new word costs as much as one choice of ten."""
+        ends: list[tuple[float, tuple]] = [(0.0, ())] + [(-np.inf, ())] * len(places)
+        within = (-np.inf, ())  # the best path that is inside a new word
+        for i in range(len(places)):
+            score, path = ends[i]
+            begun = {""}
+            for j in range(i, len(places)):
+                begun = {w + c for w in begun for c in places[j] if w + c in self.lexicon}
+                if not begun:
+                    break
+                for word in begun:
+                    worth = self.lexicon[word]
+                    if worth is not None and score + worth > ends[j + 1][0]:
+                        ends[j + 1] = (score + worth, (word, i, path))
+            begin = (score + self.new, (None, i, path))
+            total, path = max(within, begin, key=lambda x: x[0])
+            within = (total - np.log(10), path)
+            if within[0] > ends[i + 1][0]:
+                ends[i + 1] = within
+        path, stop, found = ends[-1][1], len(places), []
+        while path:
+            word, at, path = path
+            found.append(self.decode(places[at:stop]) if word is None else word)
+            stop = at
+        return " ".join(reversed(found))
 
     def decode(self, places: list[list[str]]) -> str:
         code = lambda c: ord(c) - 96 if "a" <= c <= "z" else 0
-        best = {(0, 0): (0.0, "")}
+        # A path is its last string and the path before, so that long stretches aren't copied at each place.
+        best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for options in [*places, [" "]]:
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in best.items():
+            reached: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (score, path) in best.items():
                 for option in options:
                     x, y, total = a, b, score
                     for c in option:
                         total += self.model[x, y, code(c)] + self.bonus
                         x, y = y, code(c)
                     if (x, y) not in reached or total > reached[x, y][0]:
-                        reached[x, y] = (total, text + option)
+                        reached[x, y] = (total, (option, path) if option else path)
             best = reached
-        return max(best.values())[1].strip()
+        path, found = max(best.values(), key=lambda x: x[0])[1], []
+        while path:
+            found.append(path[0])
+            path = path[1]
+        return "".join(reversed(found)).strip()
 
     def words(self, text: str) -> list[str]:
         """Words of the restored text in lower case."""
@@ -198,7 +253,9 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 2000, chars: int
         labels.filter(~held_out()).filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxic-labels"
     )
     rows = docs.select("doc_id", "text").join(small_side(marks), "doc_id")
-    return restorer, fit(labelled_sample(rows, "toxic", "text", per_label, chars), restorer)
+    samples = labelled_sample(rows, "toxic", "text", per_label, chars)
+    restorer.learn(text for text, _ in samples)
+    return restorer, fit(samples, restorer)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
