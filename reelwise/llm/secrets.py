@@ -34,6 +34,11 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
 #: What the Markov models judge, and the ordinary identifiers they learn from.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 IDENTIFIER = r"(?<![A-Za-z_])[A-Za-z_]{14,}"
+#: Ordinary tokens that hold more than letters: dates, paths, rules, and identifiers with digits.
+COMPOSED = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z_]*+[0-9+/=-])(?=[A-Za-z0-9+/_=-]{16})"
+    r"(?:(?:[A-Za-z][a-z]{2,}+|[A-Z]{3,}+)[0-9]{0,3}+|[A-Za-z]?[0-9]{1,4}+(?![A-Za-z0-9])|[+/_=-]++)++(?![A-Za-z0-9+/_=-])"
+)
 KINDS = ("assign", "access", "hex", "random")
 CODES = 128
 
@@ -89,10 +94,10 @@ def corpus_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     """Labelled samples from the corpus itself: ``(value, label)``.
 
     Label 1 are keys and hexadecimal strings of the known formats; label 0 are
-    long words and identifiers, as written and in capitals.
+    long words, identifiers, dates, paths and rules, as written and in capitals.
     """
     every = lambda pattern: F.regexp_extract_all(text_or_empty(text), F.lit(f"({pattern})"), F.lit(1))
-    ordinary = every(IDENTIFIER)
+    ordinary = F.concat(every(IDENTIFIER), every(COMPOSED))
     labelled = lambda values, label: F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(label).alias("label")))
     return docs.select(
         F.inline(
@@ -103,13 +108,29 @@ def corpus_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def least_ordinary(a: str, b: str) -> float:
+    """The least probability of ``b`` after ``a`` in ordinary text, however large the corpus that lacks the pair.
+
+    Numbers go on with any digit, rules with the same sign, and signs stand
+    between all parts; a change between digits and letters or of case is rare.
+    """
+    if a == b and not a.isalnum():
+        return 0.1
+    if a.isdigit() and b.isdigit():
+        return 0.02
+    if not (a.isalnum() and b.isalnum()):
+        return 0.005
+    return 5e-4 if a.isalpha() and b.isalpha() and a.isupper() == b.isupper() else 2e-5
+
+
 def fit_ratio(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each pair of ASCII characters.
 
     Returns ``CODES * CODES`` numbers; the only thing collected is one count
     per label and pair of characters.  Ordinary pairs back off to how often
-    the second character occurs; the random model is half learned and half
-    even over all 64 characters, as most keys are drawn evenly.
+    the second character occurs, but never below ``least_ordinary``; the random
+    model is half learned and half even over all 64 characters, as most keys are
+    drawn evenly.
     """
     pair = F.expr(
         "transform(sequence(1, length(value) - 1), i -> ascii(substring(value, i, 1)) * 128 + ascii(substring(value, i + 1, 1)))"
@@ -132,7 +153,7 @@ def fit_ratio(samples: DataFrame) -> list[float]:
         a, b = divmod(p, CODES)
         random = 0.5 / 64 + 0.5 * (seen.get((1, p), 0) + 1 / 64) / (first[1][a] + 1)
         plain = (seen.get((0, p), 0) + 5 * second[b] / total) / (first[0][a] + 5)
-        ratio.append(round(math.log(random / plain), 3))
+        ratio.append(round(math.log(random / max(plain, least_ordinary(chr(a), chr(b)))), 3))
     return ratio
 
 
