@@ -14,6 +14,9 @@ answer that, but only for suffixes that begin alike is any sorting needed:
   again and again by the pair of bucket numbers at their start and at a later
   offset, which doubles the compared length each time, up to ``length`` bytes.
   Buckets that still hold two suffixes are repeats, to the byte.
+* A gram picked very often, as in a licence line, may have more surroundings than
+  one task can refine.  These are spread over all tasks, and their strings are
+  counted by a hash of 128 bits, so that only equal strings meet.
 
 Defined results: a null text counts as empty; texts shorter than ``length``
 stay whole; repeated rows repeat their whole text; an empty table gives an
@@ -29,18 +32,20 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.llm.common import stored, text_or_empty
+from reelwise.llm.common import small_side, stored, text_or_empty
 
 LENGTH, GRAM = 200, 64
 #: Positions handled at a time; their numbers fit the low bits of a packed hash.
 SLAB, LOW = 1 << 18, 20
 #: The filter has about this many bits for each repeated gram, and never more than 2**30.
 BITS_PER_GRAM, MOST_BITS = 16, 30
-#: Bytes of surroundings refined together, unless one bucket alone has more.
+#: Bytes of surroundings refined together.
 TOGETHER = 1 << 23
+#: The surroundings of a gram picked more often than this may have more bytes.
+MOST = TOGETHER // (2 * LENGTH)
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -86,7 +91,7 @@ def _bytes(text: str) -> np.ndarray:
 
 
 def _repeated_grams(texts: DataFrame) -> DataFrame:
-    """Grams that are picked more than once, with the lowest and highest hash of their surroundings."""
+    """Grams that are picked more than once, with the lowest and highest hash of their surroundings, and whether they are common."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +108,7 @@ def _repeated_grams(texts: DataFrame) -> DataFrame:
     counts = texts.select("text").mapInArrow(count, "gram long, n long, low long, high long")
     return (
         counts.groupBy("gram").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
-        .filter("n > 1").drop("n")
+        .filter("n > 1").select("gram", "low", "high", (F.col("n") > MOST).alias("common"))
     )
 
 
@@ -119,12 +124,17 @@ def _bit_filter(grams: DataFrame) -> tuple[np.ndarray, int]:
     return out.view(np.uint64), bits
 
 
+def _held(grams: np.ndarray, filter_: tuple[np.ndarray, int]) -> np.ndarray:
+    """Which grams the filter holds."""
+    words, bits = filter_
+    bit = grams >> np.uint64(64 - bits)
+    return (words[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def _hits(data: np.ndarray, filter_: tuple[np.ndarray, int]) -> Iterator[tuple[tuple[int, int], int, int]]:
     """Gram and surroundings, first and last start, of the runs whose gram the filter holds."""
-    words, bits = filter_
     for grams, first, last, around in picks(data):
-        bit = grams >> np.uint64(64 - bits)
-        hit = np.flatnonzero(words[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
+        hit = np.flatnonzero(_held(grams, filter_))
         names = zip(grams[hit].view(np.int64).tolist(), around[hit].view(np.int64).tolist())
         yield from zip(names, first[hit].tolist(), last[hit].tolist())
 
@@ -147,15 +157,19 @@ def _places(texts: DataFrame, filter_: tuple[np.ndarray, int]) -> DataFrame:
     return texts.mapInArrow(find, "key long, gram long, around long, width int, starts array<int>")
 
 
-def _surroundings(texts: DataFrame, filter_: tuple[np.ndarray, int]) -> DataFrame:
-    """Bytes and number of every distinct surrounding of a gram in the filter, summed up within each task."""
+def _surroundings(texts: DataFrame, filter_: tuple[np.ndarray, int], common: tuple[np.ndarray, int]) -> DataFrame:
+    """Bytes and number of every distinct surrounding of a gram in the filter, summed up within each task.
+
+    ``part`` is 0, or differs between the surroundings of a gram in ``common``.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(filter_)
 
     def send(rows: dict[tuple[int, int], list]) -> pa.RecordBatch:
         grams, around = zip(*rows) if rows else ((), ())
         n, bodies = zip(*rows.values()) if rows else ((), ())
-        columns = [pa.array(c, pa.int64()) for c in (grams, around, n)] + [pa.array(bodies, pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, names=["gram", "around", "n", "body"])
+        part = np.where(_held(np.array(grams, dtype=np.int64).view(np.uint64), common), np.array(around, dtype=np.int64) | 1, 0)
+        columns = [pa.array(c, pa.int64()) for c in (grams, part, around, n)] + [pa.array(bodies, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["gram", "part", "around", "n", "body"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: dict[tuple[int, int], list] = {}
@@ -172,7 +186,18 @@ def _surroundings(texts: DataFrame, filter_: tuple[np.ndarray, int]) -> DataFram
                     rows = {}
         yield send(rows)
 
-    return texts.select("text").mapInArrow(find, "gram long, around long, n long, body binary")
+    return texts.select("text").mapInArrow(find, "gram long, part long, around long, n long, body binary")
+
+
+def _bodies(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The distinct surroundings of grams that have several, those of a gram together unless it is common."""
+    mixed = repeated.filter("low != high")
+    # One shuffle brings a bucket together; summing up its surroundings also sorts it.
+    return (
+        _surroundings(texts, _bit_filter(mixed), _bit_filter(mixed.filter("common"))).repartition("gram", "part")
+        .groupBy("gram", "part", "around").agg(F.sum("n").alias("n"), F.max("body").alias("body"))
+        .sortWithinPartitions("gram", "part", "around")
+    )
 
 
 def refine(bodies: list[bytes], buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,22 +250,55 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _by_bucket(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Refine sorted rows in bounded lots that end between buckets."""
+    """Refine sorted rows in bounded lots that end between buckets; surroundings of common grams pass with their bodies."""
     waiting: list[pd.DataFrame] = []
     held = 0
     for batch in batches:
+        common = batch["part"] != 0
+        if common.any():
+            yield batch[common].drop(columns="part").assign(low=0, high=0)
+            batch = batch[~common]
         waiting.append(batch)
         held += int(batch["body"].map(len).sum())
         if held >= TOGETHER:
             rows = pd.concat(waiting, ignore_index=True)
             last = rows["gram"] == rows["gram"].iat[-1]
             if not last.all():
-                yield _repeats(rows[~last])
+                yield _repeats(rows[~last]).assign(n=0, body=None)
             waiting = [rows[last]]
             held = int(rows[last]["body"].map(len).sum())
     rows = pd.concat(waiting, ignore_index=True) if waiting else pd.DataFrame()
     if len(rows):
-        yield _repeats(rows)
+        yield _repeats(rows).assign(n=0, body=None)
+
+
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every string of ``LENGTH`` bytes in the bodies: where it starts, and two hashes of it."""
+    values, up, down = _tables()
+    lot = SLAB // (2 * LENGTH)
+    for batch in batches:
+        for rows in (batch[i : i + lot] for i in range(0, len(batch), lot)):
+            data = np.frombuffer(b"".join(rows["body"]), dtype=np.uint8)
+            sizes = rows["body"].map(len).to_numpy()
+            counts = sizes - LENGTH + 1
+            low = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            start = low + np.repeat(np.cumsum(sizes) - sizes, counts)
+            found = {c: np.repeat(rows[c].to_numpy(), counts) for c in ("gram", "around", "n")} | {"low": low}
+            for name, table in (("one", values), ("two", _mix(values))):
+                sums = np.concatenate([[np.uint64(0)], np.cumsum(table[data] * up[: len(data)], dtype=np.uint64)])
+                found[name] = _mix((sums[start + LENGTH] - sums[start]) * down[start]).view(np.int64)
+            yield pd.DataFrame(found)
+
+
+def _common_repeats(bodies: DataFrame) -> DataFrame:
+    """Like ``_repeats``, for surroundings that are too many for one task."""
+    strings = bodies.mapInPandas(_strings, "gram long, around long, n long, low long, one long, two long")
+    again = stored(strings.groupBy("one", "two").agg(F.sum("n").alias("n")).filter("n > 1").select("one", "two"), "passage-strings")
+    place = F.row_number().over(Window.partitionBy("gram", "around").orderBy("low"))
+    return (
+        strings.join(small_side(again), ["one", "two"]).select("gram", "around", "low", (F.col("low") - place).alias("run"))
+        .groupBy("gram", "around", "run").agg(F.min("low").alias("low"), (F.max("low") + 1).alias("high")).drop("run")
+    )
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -271,13 +329,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(doc_id), F.col(text)).alias("key"), text_or_empty(text).alias("text"))
     texts_by_key = texts.select("key", "text")
     repeated = stored(_repeated_grams(texts), "passage-grams")
-    # One shuffle brings a bucket together; summing up its surroundings also sorts it.
-    bodies = (
-        _surroundings(texts, _bit_filter(repeated.filter("low != high"))).repartition("gram")
-        .groupBy("gram", "around").agg(F.sum("n").alias("n"), F.max("body").alias("body"))
-        .sortWithinPartitions("gram", "around")
+    found = stored(
+        _bodies(texts, repeated).mapInPandas(_by_bucket, "gram long, around long, low long, high long, n long, body binary"), "passage-runs"
     )
-    refined = bodies.mapInPandas(_by_bucket, "gram long, around long, low long, high long")
+    refined = found.filter("body is null").select("gram", "around", "low", "high").unionByName(_common_repeats(found.filter("body is not null")))
     alike = repeated.filter("low = high").selectExpr("gram", "low as around", "0L as low", "null as high")
     cuts = (
         _places(texts_by_key, _bit_filter(repeated)).join(refined.unionByName(alike), ["gram", "around"])
