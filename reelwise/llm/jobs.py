@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm import decontaminate, exact, language, main_text, mixing, near, packing, passages, secrets, toxicity
+from reelwise.llm import (
+    clusters,
+    decontaminate,
+    exact,
+    filter_audit,
+    language,
+    licenses,
+    main_text,
+    mixing,
+    near,
+    packing,
+    passages,
+    secrets,
+    toxicity,
+)
 from reelwise.llm.common import documents
 
 
@@ -59,3 +73,18 @@ def find_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document occurs elsewhere too, and a digest of the rest."""
     return passages.remove_repeats(documents(spark, folder)).drop("kept")
+
+
+def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every complete embedding, by exact k-means."""
+    return clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.license_report(documents(spark, folder))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove at each step of every order, by language."""
+    return filter_audit.audit_filters(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
