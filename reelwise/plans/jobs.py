@@ -26,6 +26,7 @@ from reelwise.operators import (
     split,
 )
 from reelwise.session import fresh_folder
+from reelwise.sources.storage import write_and_read
 from reelwise.sources.tables import read_raw_movies, read_raw_ratings, read_raw_tags
 
 # The reference user of the single-user reports (the service's busiest account).
@@ -40,6 +41,11 @@ def load_clean_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.clean_ratings(read_raw_ratings(spark, base_dir))
 
 
+def store_clean_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean ratings as a stored table, for jobs that read them several times."""
+    return write_and_read(spark, load_clean_ratings(spark, base_dir), fresh_folder(spark, "clean_ratings"))
+
+
 def load_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean catalogue (one listing per movie, genre list) built from the raw catalogue."""
     return ingest.clean_catalogue(read_raw_movies(spark, base_dir))
@@ -230,7 +236,7 @@ def item_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's 20 most similar users by cosine of rating vectors (at least 5 common movies)."""
-    return similarity.user_similarity(load_clean_ratings(spark, base_dir))
+    return similarity.user_similarity(store_clean_ratings(spark, base_dir))
 
 
 def similar_movies_by_tags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,7 +298,7 @@ def user_top_genre(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recommend_by_content(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's ten unrated catalogue movies with the best cosine to their genre profile."""
-    ratings, cat = load_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir)
+    ratings, cat = store_clean_ratings(spark, base_dir), load_catalogue(spark, base_dir)
     return content.recommend_by_content(content.user_genre_profiles(ratings, cat), ratings, cat)
 
 
