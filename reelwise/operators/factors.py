@@ -5,27 +5,18 @@ hold one vector per id; a pair scores the dot product of its two vectors, and a
 pair with an unknown id scores NaN.  The movie table is also the candidate
 universe of the rankings.
 
-The exact rankings here serve models whose users share a bounded number of
-distinct vectors (segment or archetype models).  Each distinct vector ranks
-the movies once, with ties broken by the lower movie id; a user then reads
-positions of their vector's ranking.  For "unseen" lists a user with n rated
-candidates needs at most the first k + n positions, so the work is linear in
-users and ratings and no user is paired with the whole catalogue.  Models
-with one vector per user (ALS) use ``reelwise.operators.als`` instead.
+Lists of best movies are exact, with ties broken by the lower movie id; see
+``inner_product`` for how they are found.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.operators.inner_product import top_products
 from reelwise.operators.topk import top_k_per_group
 
-# Upper bound on distinct user vectors for the exact vector rankings.  The
-# distinct vectors are inlined into the plan as a literal, so they must stay few.
-MAX_DISTINCT_VECTORS = 4096
-
-
 def dot(a, b) -> Column:
     """Dot product of two numeric arrays, as a double; NULL when either is NULL."""
     a = F.col(a) if isinstance(a, str) else a
@@ -66,56 +57,12 @@ def rank_scored(scored: DataFrame, k: int, per: str = "user_id") -> DataFrame:
     return top_k_per_group(finite, [per], [F.desc("score"), F.asc("movie_id")], k)
 
 
-def _vector_index(user_factors: DataFrame, max_vectors: int):
-    """Distinct user vectors (checked to be at most ``max_vectors``) as a Python list."""
-    distinct = user_factors.select(F.col("features").cast("array<double>").alias("features")).distinct()
-    vectors = [list(r["features"]) for r in distinct.limit(max_vectors + 1).collect()]
-    if len(vectors) > max_vectors:
-        raise ValueError(
-            f"the model has more than {max_vectors} distinct user vectors; "
-            "rank it with reelwise.operators.als instead"
-        )
-    return sorted(vectors)
-
-
-def vector_rankings(user_factors: DataFrame, movie_factors: DataFrame, max_vectors: int = MAX_DISTINCT_VECTORS):
-    """Rank every candidate movie for each distinct user vector.
-
-    Returns ``(ranking, user_vector)``: ranking is (vec, pos, movie_id, score)
-    with pos 1 the best (score descending, then lower movie id); user_vector
-    maps user_id to vec.
-    """
-    vectors = _vector_index(user_factors, max_vectors)
-    spark = user_factors.sparkSession
-    index = spark.createDataFrame(
-        [(i, v) for i, v in enumerate(vectors)], "vec int, features array<double>"
-    )
-    user_vector = user_factors.select("user_id", F.col("features").cast("array<double>").alias("features")).join(
-        F.broadcast(index), "features"
-    ).select("user_id", "vec")
-    literal = F.array(*[F.array(*[F.lit(float(x)) for x in v]) for v in vectors])
-    scored = movie_factors.select(
-        "movie_id",
-        F.posexplode(F.transform(literal, lambda v: dot(v, F.col("features")))).alias("vec", "score"),
-    )
-    w = Window.partitionBy("vec").orderBy(F.desc("score"), F.asc("movie_id"))
-    ranking = scored.withColumn("pos", F.row_number().over(w)).select(
-        F.col("vec").cast("int").alias("vec"), "pos", "movie_id", "score"
-    )
-    return ranking, user_vector
-
-
 def top_k_all_users(user_factors: DataFrame, movie_factors: DataFrame, k: int = 10) -> DataFrame:
     """Best k candidate movies for every user, rated movies included.
 
     Output: user_id, rank, movie_id, score (ties to the lower movie id).
     """
-    ranking, user_vector = vector_rankings(user_factors, movie_factors)
-    # Bounded by (distinct vectors) x k rows, so it is broadcast to the user side.
-    head = ranking.filter(F.col("pos") <= k)
-    return user_vector.join(F.broadcast(head), "vec").select(
-        "user_id", F.col("pos").alias("rank"), "movie_id", "score"
-    )
+    return top_products(user_factors, movie_factors, k)
 
 
 def top_k_unseen(
@@ -127,27 +74,4 @@ def top_k_unseen(
     ``user_factors`` gets min(k, unseen candidates) rows: user_id, rank,
     movie_id, score.
     """
-    ranking, user_vector = vector_rankings(user_factors, movie_factors)
-    seen_pos = (
-        seen.select("user_id", "movie_id")
-        .distinct()
-        .join(user_vector, "user_id")
-        .join(ranking.select("vec", "movie_id", "pos"), ["vec", "movie_id"])
-        .select("user_id", "pos")
-    )
-    n_seen = seen_pos.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    total = movie_factors.select(F.count(F.lit(1))).scalar()
-    positions = (
-        user_vector.join(n_seen, "user_id", "left")
-        .select(
-            "user_id",
-            "vec",
-            F.explode(
-                F.sequence(F.lit(1), F.least(F.lit(k) + F.coalesce("n", F.lit(0)), total).cast("int"))
-            ).alias("pos"),
-        )
-        .filter(F.col("pos") >= 1)
-    )
-    unseen = positions.join(seen_pos, ["user_id", "pos"], "left_anti")
-    best = top_k_per_group(unseen, ["user_id"], [F.asc("pos")], k)
-    return best.join(ranking, ["vec", "pos"]).select("user_id", "rank", "movie_id", "score")
+    return top_products(user_factors, movie_factors, k, seen)
