@@ -7,16 +7,23 @@ are merged into the target: per pair the winner is the latest rated_at, then
 loaded_at, then rating, which is associative, so the result never depends on
 where batch boundaries fall.
 
-Storage is versioned so readers are never blocked: each commit writes a new
-version folder ``v=<n>`` and only then a commit record ``_commits/seq=<n>``
-naming the days it applied.  Readers and restarts use the latest committed
-version; a version without a commit record (a stopped merge) is ignored and
-rewritten.  Consecutive pending days can be merged in one commit
-(``days_per_commit``) to bound the rewrite cost of a backfill.
+A day's merge rewrites only a small part of the table.  Pairs lie in buckets by
+user.  Each commit adds the batch's winners as a small delta to every bucket,
+and compacts one bucket in ``TURNS``: it merges all that is stored of them.  So
+every bucket is compacted once in ``TURNS`` commits, and readers merge at most
+that many files of it.
+
+Readers are never blocked: a commit writes to a fresh folder and only then a
+record ``_commits/seq=<n>`` with that folder and the days it applied.  A folder
+without a record (a stopped merge) is ignored.  Consecutive pending days can be
+merged in one commit (``days_per_commit``).
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,24 +34,49 @@ from reelwise.sources.storage import read_json_if_any, write_partitions
 from reelwise.sources.tables import read_raw_ratings
 
 TARGET_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "loaded_at"]
+BUCKETS = 64
+#: Commits between two compactions of a bucket.
+TURNS = 16
+
+COMMIT = "folder string, day string, rows long"
 
 
-def committed_state(spark: SparkSession, target: str) -> tuple[int, dict[str, int]]:
-    """(latest committed version, rows applied of each day by its ISO string)."""
-    commits = read_json_if_any(spark, f"{target}/_commits")
-    if commits is None:
-        return 0, {}
+def committed_state(spark: SparkSession, target: str) -> tuple[dict[int, str], dict[str, int]]:
+    """Folders by commit number, oldest first, and rows applied of each day by its ISO string."""
+    commits = read_json_if_any(spark, f"{target}/_commits", f"{COMMIT}, seq int")
     # A few rows per applied day: bounded by the calendar span of the log.
-    rows = sorted(commits.select("seq", "day", "rows").collect(), key=lambda r: r["seq"])
-    return rows[-1]["seq"], {r["day"]: r["rows"] for r in rows}
+    rows = sorted(commits.collect(), key=lambda r: r["seq"]) if commits else []
+    return {r["seq"]: r["folder"] for r in rows}, {r["day"]: r["rows"] for r in rows}
+
+
+def stored_rows(spark: SparkSession, folders: dict[int, str], due: int | None = None) -> DataFrame | None:
+    """All stored rows that count, with their bucket: those since each bucket's last compaction.
+
+    ``due`` restricts them to the buckets that commit ``due`` compacts.
+    """
+    latest = max(folders, default=0)
+    parts = []
+    for seq in range(max(1, latest - TURNS + 1), latest + 1):
+        part = spark.read.parquet(folders[seq]).filter(F.pmod(F.lit(latest) - F.col("bucket"), F.lit(TURNS)) >= latest - seq)
+        parts.append(part if due is None else part.filter(F.col("bucket") % TURNS == due % TURNS))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def winners(rows: DataFrame) -> DataFrame:
+    """One row per pair: the latest rated_at, then loaded_at, then the highest rating."""
+    return (
+        rows.groupBy("user_id", "movie_id")
+        .agg(F.max(F.struct("rated_at", "loaded_at", "rating")).alias("w"))
+        .select("user_id", "movie_id", "w.rating", "w.rated_at", "w.loaded_at")
+    )
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """The clean ratings as of the latest commit."""
-    version, _ = committed_state(spark, target)
-    if version == 0:
+    folders, _ = committed_state(spark, target)
+    if not folders:
         raise ValueError(f"no batch has been applied to {target} yet")
-    return spark.read.parquet(f"{target}/v={version}").select("user_id", "movie_id", "rating", "rated_at")
+    return winners(stored_rows(spark, folders)).select("user_id", "movie_id", "rating", "rated_at")
 
 
 def apply_batches(
@@ -55,7 +87,7 @@ def apply_batches(
     A day is pending until all of its rows are applied; one that has got more
     rows since is merged again, which changes nothing for the rows already in.
     """
-    version, applied = committed_state(spark, target)
+    folders, applied = committed_state(spark, target)
     day = utc_date("loaded_at")
     # One row per arrival day: bounded by the calendar span of the log.
     arrived = {r["d"].isoformat(): r["count"] for r in raw.groupBy(day.alias("d")).count().collect()}
@@ -70,17 +102,16 @@ def apply_batches(
             quarantine_ratings(batch).withColumn("day", utc_date("loaded_at")), f"{target}/quarantine", ["day"]
         )
         incoming = good_ratings(batch).select(*TARGET_COLUMNS)
-        if version:
-            incoming = incoming.unionByName(spark.read.parquet(f"{target}/v={version}").select(*TARGET_COLUMNS))
-        merged = (
-            incoming.groupBy("user_id", "movie_id")
-            .agg(F.max(F.struct("rated_at", "loaded_at", "rating")).alias("w"))
-            .select("user_id", "movie_id", "w.rating", "w.rated_at", "w.loaded_at")
-        )
-        version += 1
-        merged.write.mode("overwrite").parquet(f"{target}/v={version}")
-        record = spark.createDataFrame([(version, d, arrived[d]) for d in chunk], "seq int, day string, rows long")
-        record.coalesce(1).write.mode("overwrite").json(f"{target}/_commits/seq={version}")
+        seq = max(folders, default=0) + 1
+        compacted = stored_rows(spark, folders, due=seq)
+        if compacted is not None:
+            incoming = incoming.unionByName(compacted.select(*TARGET_COLUMNS))
+        folder = f"{target}/commits/{seq}-{uuid.uuid4().hex[:12]}"
+        bucketed = winners(incoming).withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int"))
+        bucketed.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        record = spark.createDataFrame([(folder, d, arrived[d]) for d in chunk], COMMIT)
+        record.coalesce(1).write.mode("append").json(f"{target}/_commits/seq={seq}")
+        folders[seq] = folder
         commits += 1
 
 

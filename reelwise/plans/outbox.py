@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelwise.sources.storage import write_partitions
+from reelwise.sources.releases import Release
 
 
 def write_outbox(spark: SparkSession, messages: DataFrame, path: str, run_id: str) -> DataFrame:
     """Write the ``messages`` of one run into the outbox at ``path`` and return that run's stored rows.
 
-    Only the run_id partitions present in ``messages`` are replaced, so a
-    rerun of a run leaves exactly one copy of its messages and other runs
-    are untouched.
+    A rerun publishes new messages in place of the run's earlier ones, even if
+    there are none now.  Other runs are untouched.
     """
-    write_partitions(messages, path, ["run_id"])
-    return spark.read.parquet(path).filter(F.col("run_id") == run_id).select("run_id", "user_id", "subject", "body")
+    release = Release(spark, path, run_id)
+    stored = release.write("messages", messages.select("run_id", "user_id", "subject", "body"))
+    release.publish()
+    return stored

@@ -1,4 +1,7 @@
-"""Writing result tables so that reruns replace rather than duplicate them."""
+"""Writing tables to folders of their own, and replacing single partitions.
+
+Tables that a rerun replaces as a whole are published by ``releases``.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier copy of that table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at ``path``, where no table may be yet."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -34,13 +37,19 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, **kwargs) -> D
     return spark.read.parquet(path)
 
 
-def read_json_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end, which Spark marks with a file."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
+def read_json_if_any(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The JSON table at ``path``, or None if nothing was ever written there.
 
     Any other read error is raised: it doesn't mean that there is no table.
     """
     try:
-        return spark.read.json(path)
+        return spark.read.json(path, schema)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
