@@ -29,6 +29,8 @@ UNKNOWN = "und"
 TABLE = 1 << 15
 #: Letters of a text turned into features at a time, and words labelled at a time.
 SLAB = 500_000
+#: Numbers in the table of neighbouring labels that is held at once while learning.
+PAIRS = 2**20
 WORDS = 400_000
 SEGMENT = 256
 
@@ -141,7 +143,9 @@ class Model:
         return Chain(np.exp(self.transitions), np.full(len(self.labels), 1 / len(self.labels)))
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
-        """Label and share of letters behind it for every text."""
+        """Label and share of letters behind it for every text; a model without labels knows none."""
+        if not self.labels:
+            return [(UNKNOWN, 0.0)] * len(texts)
         found: list[tuple[str, float]] = []
         for group in _groups(texts, self.weights):
             sizes = [sum(map(len, scores)) for scores, _ in group]
@@ -216,14 +220,18 @@ def fit(samples: list[tuple[str, str]], rounds: int = 30, rate: float = 0.5, see
     truth = np.eye(len(labels))[gold]
     inner = np.setdiff1d(np.arange(1, len(gold)), begins)
     seen = truth[inner - 1].T @ truth[inner]
+    lot = max(1, PAIRS // len(labels) ** 2)
     past, past_steps = np.full_like(model.weights, 1e-6), np.full_like(model.transitions, 1e-6)
     for _ in range(rounds):
         emit, forward, backward = model.chain.messages(data.scores(model.weights), begins)
         both = forward * backward
         error = truth - both / both.sum(axis=1, keepdims=True)
         slope = np.stack([np.bincount(slots, e[owner], TABLE) for e in error.T], axis=1) / len(gold) - 1e-6 * model.weights
-        pair = forward[inner - 1, :, None] * np.exp(model.transitions) * (emit[inner] * backward[inner])[:, None, :]
-        expected = (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        expected = np.zeros_like(model.transitions)
+        for start in range(0, len(inner), lot):
+            here = inner[start : start + lot]
+            pair = forward[here - 1, :, None] * np.exp(model.transitions) * (emit[here] * backward[here])[:, None, :]
+            expected += (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
         steps = (seen - expected) / len(gold) - 1e-6 * model.transitions
         past += slope**2
         past_steps += steps**2
@@ -232,9 +240,11 @@ def fit(samples: list[tuple[str, str]], rounds: int = 30, rate: float = 0.5, see
     return model
 
 
-def labelled_sample(docs: DataFrame, lang: str = "lang", text: str = "text", per_label: int = 200, chars: int = 1500) -> list[tuple[str, str]]:
+def labelled_sample(docs: DataFrame, lang: str = "lang", text: str = "text", per_label: int = 200, chars: int = 1500, total: int = 2000) -> list[tuple[str, str]]:
     """At most ``per_label`` different texts of each language, ``chars`` characters of each.
 
+    With more languages than ``total / per_label``, each one's share of ``total`` is less.
+
     The texts with the lowest hashes are taken.  The first pass finds each
     language's highest such hash from the hashes alone; only the second reads
     out texts.
@@ -245,9 +255,10 @@ def labelled_sample(docs: DataFrame, lang: str = "lang", text: str = "text", per
     limits = (
         hashed.select("lang", "hash").distinct()
         .withColumn("n", F.row_number().over(lowest)).filter(F.col("n") <= per_label)
-        .groupBy("lang").agg(F.max("hash").alias("limit")).collect()
+        .groupBy("lang").agg(F.sort_array(F.collect_list("hash")).alias("hashes")).collect()
     )
-    chosen = [(F.col("lang") == r["lang"]) & (F.col("hash") <= r["limit"]) for r in limits]
+    share = max(1, total // max(1, len(limits)))
+    chosen = [(F.col("lang") == r["lang"]) & (F.col("hash") <= r["hashes"][:share][-1]) for r in limits]
     if not chosen:
         return []
     either = chosen[0]
@@ -281,12 +292,21 @@ def train(docs: DataFrame) -> Model:
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
-    """Predicted language of every document, with the model learned from the rows not held out."""
+    """Predicted language of every document, with the model learned from the rows not held out.
+
+    Where none of those rows has a language, every document is ``und``.
+    """
     found = docs.select("doc_id", held_out().alias("held_out"), language(F.col("text"), train(docs)).alias("l"))
     return found.select("doc_id", "held_out", "l.lang_pred", "l.score")
 
 
 def with_known_language(docs: DataFrame, least: float = 0.4) -> DataFrame:
-    """The documents in which one language stands behind a share of ``least`` of the letters; columns as in ``docs``."""
-    found = language(F.col("text"), train(docs))
+    """The documents in which one language stands behind a share of ``least`` of the letters; columns as in ``docs``.
+
+    Without a labelled document nothing can be told apart, and all stay.
+    """
+    model = train(docs)
+    if not model.labels:
+        return docs
+    found = language(F.col("text"), model)
     return docs.filter((found["lang_pred"] != UNKNOWN) & (found["score"] >= least))
