@@ -29,9 +29,9 @@ UNKNOWN = "und"
 TABLE = 1 << 15
 #: Letters of a text turned into features at a time, and words labelled at a time.
 SLAB = 500_000
+WORDS = 400_000
 #: Numbers in the table of neighbouring labels that is held at once while learning.
 PAIRS = 2**20
-WORDS = 400_000
 SEGMENT = 256
 
 
