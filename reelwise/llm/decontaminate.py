@@ -134,8 +134,9 @@ def find_leaks(
     texts = stored(_with_simhash(windows.select("id", "length", "words").dropDuplicates(["id"]), n), "leak-prints")
     prints = stored(_with_simhash(items, n), "leak-item-prints")
     reach = RADIUS // BLOCKS
+    # Without the hint Spark would broadcast the flipped blocks, judging them by the size of the unflipped ones.
     near = (
-        _blocks(texts, reach // 2).alias("w").join(_blocks(prints, reach - reach // 2).alias("i"), ["length", "block", "value"])
+        _blocks(texts, reach // 2).hint("merge").alias("w").join(_blocks(prints, reach - reach // 2).alias("i"), ["length", "block", "value"])
         .filter(F.bit_count(F.col("w.simhash").bitwiseXOR(F.col("i.simhash"))) <= RADIUS)
         .select(F.col("w.id").alias("id"), F.col("i.id").alias("item")).distinct()
     )
