@@ -85,14 +85,18 @@ def fingerprint(text: Column, primes: tuple[int, int] = PRIMES) -> Column:
 def _unequal(docs: DataFrame, groups: DataFrame, text: str, primes: tuple[int, int]) -> DataFrame:
     """Fingerprints that texts share without being equal, found chunk by chunk."""
     lower = F.translate(text_or_empty(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    starts = F.sequence(F.lit(0), F.floor(F.length("body") / COMPARED).cast("int"))
+
+    @F.pandas_udf("array<string>")
+    def cut(texts: pd.Series) -> pd.Series:
+        """Consecutive chunks, cut in one pass; an empty text is one empty chunk."""
+        return texts.map(lambda text: [text[i : i + COMPARED] for i in range(0, max(1, len(text)), COMPARED)])
+
     chunks = (
         docs.select(text_or_empty(text).alias("raw"), lower.alias("body"))
         .select("body", fingerprint(F.col("raw"), primes).alias("f"))
         .select("body", "f.fingerprint", "f.n_bytes")
         .join(small_side(groups), ["fingerprint", "n_bytes"], "left_semi")
-        .select("fingerprint", "n_bytes", "body", F.explode(starts).alias("part"))
-        .withColumn("body", F.substring("body", F.col("part") * COMPARED + 1, F.lit(COMPARED)))
+        .select("fingerprint", "n_bytes", F.posexplode(cut("body")).alias("part", "body"))
     )
     return (
         chunks.groupBy("fingerprint", "n_bytes", "part")
