@@ -16,9 +16,11 @@ from reelwise.operators import (
     activity,
     catalogue,
     content,
+    core,
     history,
     ingest,
     neighbours,
+    offsets,
     popularity,
     rules,
     similarity,
@@ -26,6 +28,7 @@ from reelwise.operators import (
     split,
 )
 from reelwise.session import fresh_folder
+from reelwise.sources.releases import Release, read_published
 from reelwise.sources.storage import write_and_read
 from reelwise.sources.tables import read_raw_movies, read_raw_ratings, read_raw_tags
 
@@ -212,9 +215,19 @@ def recommend_popular_unseen(spark: SparkSession, base_dir: str) -> DataFrame:
     return popularity.recommend_popular_unseen(load_clean_ratings(spark, base_dir))
 
 
+def adjusted_movie_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each movie's mean rating, plain and corrected for how generous its raters are."""
+    return offsets.adjusted_movie_means(load_clean_ratings(spark, base_dir))
+
+
 # ---------------------------------------------------------------- splits
 
 
+def core_ratings(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The largest set of ratings in which every user and every movie has at least ``k``."""
+    return core.core_ratings(store_clean_ratings(spark, base_dir), k)
+
+
 def warm_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stable 8:1 hash split into train and validation with cold held-out rows moved to train."""
     return split.warm_split(load_clean_ratings(spark, base_dir))
@@ -256,6 +269,28 @@ def recommend_by_similar_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return neighbours.recommend_by_similar_users(ratings, similarity.user_similarity(ratings))
 
 
+def explain_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why a movie is on a user's item-based list: the rated movie that counted most, with its share."""
+    ratings = store_clean_ratings(spark, base_dir)
+    lists = write_and_read(spark, similarity.item_similarity(ratings), fresh_folder(spark, "item_similarity"))
+    return neighbours.explain_recommendations(ratings, lists, load_catalogue(spark, base_dir))
+
+
+def serve_recommendations(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish the list the app shows: ten titled, unrated movies for everyone who ever rated or tagged.
+
+    Published to ``out_root``, where it replaces the table served before.
+    """
+    ratings = store_clean_ratings(spark, base_dir)
+    lists = write_and_read(spark, similarity.item_similarity(ratings), fresh_folder(spark, "item_similarity"))
+    users = ratings.select("user_id").unionByName(read_raw_tags(spark, base_dir).select("user_id"))
+    root = out_root or fresh_folder(spark, "served")
+    release = Release(spark, root, "served")
+    release.write("lists", neighbours.serving_lists(ratings, users, lists, load_catalogue(spark, base_dir)))
+    release.publish()
+    return read_published(spark, root, "lists")
+
+
 # ---------------------------------------------------------------- baskets and rules
 
 

@@ -59,6 +59,8 @@ SIMILARITY_CASES = [
     ("user_similarity", "USER_SIMILARITY_SQL", "similarity"),
     ("similar_movies_by_tags", "SIMILAR_MOVIES_BY_TAGS_SQL", "similarity"),
     ("recommend_by_neighbours", "RECOMMEND_BY_NEIGHBOURS_SQL", "neighbours"),
+    ("explain_recommendations", "EXPLAIN_RECOMMENDATIONS_SQL", "neighbours"),
+    ("serve_recommendations", "SERVE_RECOMMENDATIONS_SQL", "neighbours"),
     ("recommend_by_similar_users", "RECOMMEND_BY_SIMILAR_USERS_SQL", "neighbours"),
 ]
 
