@@ -2,12 +2,12 @@
 
 Texts with the same set of n-grams are one item, however many copies there
 are.  Each item's MinHash signature is cut into bands, sized for a target
-recall; items that share a band hash are nominated.  Nominations are followed
-as a graph, not as pairs: every item links to the first item of its bands, and
-the connected parts of that graph are the groups in which all partners of an
-item lie.  Only then do n-gram sets travel, once per item, and each group is
-verified exactly, large groups in blocks of bounded size.  What comes out per
-item is a number of links and a tree of verified links, never all pairs.
+recall; items that share a band hash are nominated.  Nominated items gather in
+blocks of bounded size around the lowest item that they share a band with, and
+two blocks meet only if some band has items in both, so the work follows the
+nominations however long a chain of them grows.  Only then do n-gram sets
+travel, and every meeting is verified exactly.  What comes out per item is a
+number of links and a tree of verified links, never all pairs.
 
 Defined results: letter case and punctuation don't count; a text with fewer
 than ``n`` words is one n-gram; a null text or one without a word has no
@@ -29,8 +29,9 @@ from reelwise.llm.common import small_side, stored, text_or_empty
 
 WORD = re.compile(r"\w+")
 HASHES = 160
-#: Items compared with each other at a time.
+#: Items compared with each other at a time, and about how many n-grams they may hold.
 BLOCK = 512
+BLOCK_GRAMS = 1 << 22
 
 
 def choose_bands(threshold: float, recall: float, hashes: int = HASHES) -> tuple[int, int]:
@@ -81,7 +82,7 @@ def signature(grams: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def _sign(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """Row, id, and for texts with words the hash of their n-gram set and of each band."""
+    """Id and key, and for texts with words the hash and size of their n-gram set and the hash of each band."""
     factors = np.random.default_rng(11).integers(1, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     lift = _mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
     salt = np.arange(1, bands + 1, dtype=np.uint64) << np.uint64(48)
@@ -93,16 +94,17 @@ def _sign(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
             for text in batch["text"]:
                 grams = ngram_set(text, n)
                 if not len(grams):
-                    found.append((None, None))
+                    found.append((None, None, None))
                     continue
                 item = int(_mix(_mix(grams + np.uint64(len(grams))).sum(keepdims=True))[0].view(np.int64))
                 if item not in known:
                     bucket = (signature(grams, factors).reshape(bands, rows) * lift).sum(axis=1)
                     known[item] = _mix(bucket ^ salt).view(np.int64).tolist()
-                found.append((item, known[item]))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "item": pd.array([f[0] for f in found], "Int64"), "bands": [f[1] for f in found]})
+                found.append((item, len(grams), known[item]))
+            item, size = (pd.array([f[i] for f in found], "Int64") for i in (0, 1))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "item": item, "size": size, "bands": [f[2] for f in found]})
 
-    return docs.mapInPandas(sign, "doc_id long, key long, item long, bands array<long>")
+    return docs.mapInPandas(sign, "doc_id long, key long, item long, size long, bands array<long>")
 
 
 def connected(edges: DataFrame, name: str) -> DataFrame:
@@ -150,8 +152,40 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def meetings(items: DataFrame) -> DataFrame:
+    """Which items are compared where: rows ``(low, high, side, item)``.
+
+    ``items`` holds ``item, size, bands``.  ``low`` and ``high`` name two
+    blocks that share a band, or one block twice; ``side`` tells whose member
+    the item is.  Any two items with a common band meet exactly once.  As items
+    are hashes, nearly all members of a large band find the same lowest item,
+    so a band of m items spreads over little more than m / ``BLOCK`` blocks.
+    """
+    banded = items.select("item", F.explode("bands").alias("band"))
+    common = banded.groupBy("band").agg(F.min("item").alias("first"), F.max("item").alias("last")).filter("first < last")
+    shared = stored(banded.join(common, "band").select("item", "band", "first"), "near-candidates")
+    heads = stored(shared.groupBy("item").agg(F.min("first").alias("head")).join(items.select("item", "size"), "item"), "near-heads")
+    room = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_GRAMS)).alias("blocks")
+    placed = stored(
+        heads.join(heads.groupBy("head").agg(room), "head")
+        .select("item", F.xxhash64("head", F.pmod(F.xxhash64("item"), "blocks")).alias("block")), "near-placed"
+    )
+    present = stored(shared.join(placed, "item").select("band", "block").distinct(), "near-present")
+    wide = present.groupBy("band").agg(F.min("block").alias("first"), F.max("block").alias("last")).filter("first < last").select("band")
+    across = present.join(wide, "band")
+    pairs = across.withColumnRenamed("block", "low").join(across.withColumnRenamed("block", "high"), "band").filter("low < high")
+    pairs = stored(pairs.select("low", "high").distinct(), "near-pairs")
+    alone = placed.groupBy("block").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    visits = (
+        pairs.select(F.col("low").alias("block"), "low", "high", F.lit(0).alias("side"))
+        .unionByName(pairs.select(F.col("high").alias("block"), "low", "high", F.lit(1).alias("side")))
+        .unionByName(alone.select("block", F.col("block").alias("low"), F.col("block").alias("high"), F.lit(0).alias("side")))
+    )
+    return stored(placed.join(visits, "block").select("low", "high", "side", "item"), "near-meetings")
+
+
 def _verify(items: DataFrame, threshold: float) -> DataFrame:
-    """Exact links inside each block pair of a group.
+    """Exact links within a block, or between two.
 
     Rows ``(a, b, links)``: a number of copies linked to item ``a``, or with
     ``b`` an edge of a spanning tree of the verified links.
@@ -185,7 +219,7 @@ def _verify(items: DataFrame, threshold: float) -> DataFrame:
         a, b, links = zip(*rows) if rows else ((), (), ())
         return pd.DataFrame({"a": pd.array(a, "int64"), "b": pd.array(b, "Int64"), "links": pd.array(links, "int64")})
 
-    return items.groupBy("root", "pair").applyInPandas(verify, "a long, b long, links long")
+    return items.groupBy("low", "high").applyInPandas(verify, "a long, b long, links long")
 
 
 def near_duplicates(
@@ -202,49 +236,46 @@ def near_duplicates(
     texts = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(doc_id), F.col(text)).alias("key"), text_or_empty(text).alias("text")
     )
-    signed = stored(_sign(texts, n, bands, rows), "near-signed")
+    signed = stored(_sign(texts, n, bands, rows).withColumn("row", F.monotonically_increasing_id()), "near-signed")
     items = stored(
-        signed.filter("item is not null").groupBy("item").agg(F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")), "near-items"
+        signed.filter("item is not null").groupBy("item").agg(
+            F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("bands").alias("bands"),
+            F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("at"), "row", "doc_id", "key")).alias("first"),
+        ), "near-items",
     )
-    banded = items.select("item", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("item").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    groups = stored(connected(banded.join(leaders, "band").select(F.col("item").alias("a"), F.col("first").alias("b")), "near-candidates"), "near-groups")
-    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("node", "item")
-    sizes = groups.groupBy("root").agg(F.ceil((F.count(F.lit(1)) + 1) / BLOCK).cast("int").alias("blocks"))
-    placed = stored(
-        members.join(sizes, "root").join(items.select("item", "copies"), "item")
-        .withColumn("block", F.pmod(F.xxhash64("item"), "blocks").cast("int")), "near-placed"
-    )
-    one_text = signed.join(placed.select("item"), "item", "left_semi").groupBy("item").agg(F.min("key").alias("key"))
+    met = meetings(items)
 
     @F.pandas_udf("binary")
     def grams(bodies: pd.Series) -> pd.Series:
         return bodies.map(lambda body: ngram_set(body, n).tobytes())
 
-    sets = (
-        texts.join(one_text, "key").dropDuplicates(["item"]).select("item", grams("text").alias("grams"))
-    )
-    # Every two blocks of a group meet once; a block is sent to as many tasks as the group has blocks.
-    pairs = F.expr(
-        "transform(sequence(0, blocks - 1), i -> struct(least(i, block) * blocks + greatest(i, block) as pair, if(i < block, 1, 0) as side))"
-    )
-    verified = stored(
-        _verify(sets.join(placed, "item").select("root", "item", "copies", "grams", F.inline(pairs)), threshold), "near-links"
-    )
+    one_text = items.join(met.select("item").distinct(), "item").select("item", "copies", F.col("first.key").alias("key"))
+    sets = texts.join(one_text, "key").dropDuplicates(["item"]).select("item", "copies", grams("text").alias("grams"))
+    verified = stored(_verify(sets.join(met, "item"), threshold), "near-links")
     links = verified.groupBy(F.col("a").alias("item")).agg(F.sum("links").alias("links"))
     classes = connected(verified.filter("b is not null").select("a", "b"), "near-classes").withColumnRenamed("node", "item")
-    about = (
-        items.select("item", "copies").join(links, "item", "left").join(classes, "item", "left")
-        .select("item", "copies", F.coalesce("root", "item").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    # Rows of items without a copy or a link are classes of their own and need no more data.
+    about = stored(
+        items.select("item", "copies", "first").join(links, "item", "left").join(classes, "item", "left")
+        .filter("copies > 1 or links is not null")
+        .select("item", "copies", "first", F.coalesce("root", "item").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")),
+        "near-about",
     )
-    known = stored(signed.drop("bands").withColumn("row", F.monotonically_increasing_id()).join(about, "item", "left"), "near-rows")
-    chosen = known.filter("item is not null").groupBy("root").agg(
-        F.min("doc_id").alias("class_id"), F.min_by("row", F.coalesce("doc_id", F.lit(2**63 - 1))).alias("first")
+    chosen = about.groupBy("root").agg(F.min("first").alias("chosen"))
+    about = stored(
+        about.join(chosen, "root").select("item", "copies", "links", F.col("chosen.doc_id").alias("class_id"), F.col("chosen.row").alias("first")),
+        "near-classed",
     )
-    return known.join(chosen, "root", "left").select(
-        "doc_id", F.when(F.col("item").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+    known = signed.filter("item is not null").join(small_side(about), "item", "left")
+    alone = F.col("first").isNull()
+    return known.select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("copies", F.lit(1)).alias("copies"),
-        F.coalesce(F.col("row") == F.col("first"), F.lit(True)).alias("kept"), "key",
+        (alone | (F.col("row") == F.col("first"))).alias("kept"), "key",
+    ).unionByName(
+        signed.filter("item is null").select(
+            "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("links"), F.lit(1).cast("long").alias("copies"), F.lit(True).alias("kept"), "key"
+        )
     )
 
 
