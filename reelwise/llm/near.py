@@ -3,8 +3,8 @@
 Texts with the same set of n-grams are one item, however many copies there
 are.  Each item's MinHash signature is cut into bands, sized for a target
 recall; items that share a band hash are nominated.  Nominated items gather in
-blocks of bounded size around the lowest item that they share a band with, and
-two blocks meet only if some band has items in both, so the work follows the
+blocks of bounded size around low items that they share bands with, and two
+blocks meet only if some band has items in both, so the work follows the
 nominations however long a chain of them grows.  Only then do n-gram sets
 travel, and every meeting is verified exactly.  What comes out per item is a
 number of links and a tree of verified links, never all pairs.
@@ -165,6 +165,9 @@ def meetings(items: DataFrame) -> DataFrame:
     common = banded.groupBy("band").agg(F.min("item").alias("first"), F.max("item").alias("last")).filter("first < last")
     shared = stored(banded.join(common, "band").select("item", "band", "first"), "near-candidates")
     heads = stored(shared.groupBy("item").agg(F.min("first").alias("head")).join(items.select("item", "size"), "item"), "near-heads")
+    # The lowest item's own lowest item brings most of a group of copies together; a chain stays cut in short parts.
+    further = heads.select(F.col("item").alias("head"), F.col("head").alias("next"))
+    heads = stored(heads.join(further, "head").select("item", "size", F.col("next").alias("head")), "near-heads")
     room = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_GRAMS)).alias("blocks")
     placed = stored(
         heads.join(heads.groupBy("head").agg(room), "head")
