@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import duckdb
 from pyspark.ml.recommendation import ALSModel
@@ -170,3 +171,19 @@ def test_approx_similar_movies_finds_planted_pairs(spark):
     assert got[(1, 2)] == got[(2, 1)] == 95 / 100
     assert all(v >= 0.2 for v in got.values())
     assert not any(7 in k for k in got) and (5, 6) not in got
+
+
+def test_files_of_finished_fits_are_deleted(spark, sf0001):
+    """However many fits follow each other, the files of the last one or two are all that stay."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    train = jobs.store_clean_ratings(spark, sf0001)
+    als.fit_als(train, max_iter=2)
+    als.free_fits(spark)
+    before = disk.getAllFiles().size()
+    als.fit_als(train, max_iter=2)
+    of_one_fit = disk.getAllFiles().size() - before
+    for _ in range(4):
+        als.fit_als(train, max_iter=2)
+        als.free_fits(spark)
+        time.sleep(1)
+    assert disk.getAllFiles().size() < before + 3 * of_one_fit
