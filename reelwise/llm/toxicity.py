@@ -9,8 +9,9 @@ the labelled texts use, and the character model reads what is left.  Text withou
 stretches has only one path and passes as it is.  The restored text is scored
 by a logistic regression on words that labelled toxic texts share.
 
-The character model counts all documents; the classifier learns from a bounded
-sample of labelled rows.
+The character model counts all documents.  Lexicon and classifier learn from every
+different labelled text, read whole: Spark counts its words and fits the regression,
+and only the lexicon and the telling words, both bounded, are held at once.
 
 Defined results: a null text counts as empty and gets the score of a text
 without any known word; texts are scored whole, whatever their length;
@@ -20,17 +21,19 @@ repeated rows get equal scores.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.common import small_side, stored, text_or_empty
-from reelwise.llm.language import held_out, labelled_sample
+from reelwise.llm.language import held_out
 
 #: Letters that a sign may stand for.
 SIGNS = {
@@ -46,9 +49,14 @@ DISGUISED = re.compile(
 )
 SET_APART = re.compile(rf".(?:{GAP}.)+", re.S)
 WORD = re.compile(rf"{LETTER}+")
+#: Goes before letters set apart where they stand among words.
+APART = "\0"
+PIECE = re.compile(rf"{APART}\d+{APART}|{LETTER}+")
 #: Longer stretches hardly come again, so what they stand for isn't kept.
 KEPT = 48
 SYMBOLS = 27
+#: Rarer and longer words are read like new ones, which bounds the lexicon.
+RAREST, LONGEST = 1e-6, 64
 
 
 def symbol_table() -> np.ndarray:
@@ -101,10 +109,12 @@ class Restorer:
 
     def learn(self, texts: Iterable[str]) -> None:
         """Take the lexicon from texts, without their single letters set apart."""
-        plain = lambda m: " " if SET_APART.fullmatch(m[0]) else self.restore(m[0])
-        counts = Counter(w for text in texts for w in WORD.findall(DISGUISED.sub(plain, text).lower()))
-        total = counts.total() + 1
-        self.new = -float(np.log(total))
+        self.know(Counter(p for text in texts for p in self.pieces(text) if p[0] != APART and len(p) <= LONGEST))
+
+    def know(self, counts: Mapping[str, int], words: int | None = None) -> None:
+        """Make a lexicon of counted words; ``words`` is how many were read, if ``counts`` lacks rare ones."""
+        total = (sum(counts.values()) if words is None else words) + 1
+        self.new = -float(np.log(min(total, 1 / RAREST)))
         self.lexicon = {w[:i]: None for w in counts for i in range(1, len(w))}
         self.lexicon |= {w: float(np.log(n / total)) for w, n in counts.items()}
         self.known.clear()
@@ -187,6 +197,23 @@ class Restorer:
         """Words of the restored text in lower case."""
         return WORD.findall(DISGUISED.sub(lambda m: self.restore(m[0]), text).lower())
 
+    def pieces(self, text: str) -> list[str]:
+        """Like ``words``, but letters set apart stay as written, after ``APART``: only a lexicon divides them."""
+        apart: list[str] = []
+
+        def plain(found: re.Match[str]) -> str:
+            if not SET_APART.fullmatch(found[0]):
+                return self.restore(found[0])
+            apart.append(APART + found[0])
+            return f"{APART}{len(apart) - 1}{APART}"
+
+        found = PIECE.findall(DISGUISED.sub(plain, text.replace(APART, "\n")).lower())
+        return [apart[int(p[1:-1])] if p[0] == APART else p for p in found]
+
+    def divided(self, pieces: Iterable[str]) -> list[str]:
+        """The words of ``pieces``."""
+        return [w for p in pieces for w in (WORD.findall(self.restore(p[1:]).lower()) if p[0] == APART else [p])]
+
 
 @dataclass
 class Classifier:
@@ -197,39 +224,37 @@ class Classifier:
         return float(1 / (1 + np.exp(-self.intercept - sum(self.weights[w] for w in self.weights.keys() & set(words)))))
 
 
-def fit(samples: list[tuple[str, int]], restorer: Restorer, least: float = 0.02, odds: float = 8.0, rounds: int = 300) -> Classifier:
-    """Learn from (text, label) samples which words tell toxic texts.
+def fit(bags: DataFrame, least: float = 0.02, odds: float = 8.0) -> Classifier:
+    """Learn from rows (toxic, words) which words tell toxic texts; ``words`` stand in order.
 
     A word counts if its odds are ``odds`` times higher in toxic texts and if
     it follows many different words there, at least ``least`` of the number of
     toxic texts: what only copies of one text share doesn't.
     """
-    bags = [(restorer.words(text), int(label)) for text, label in samples]
-    toxic = sum(label for _, label in bags)
-    clean = len(bags) - toxic
+    sizes = {r["toxic"]: r["count"] for r in bags.groupBy("toxic").count().collect()}
+    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return Classifier({}, 5.0 if toxic else -5.0)
-    found: tuple[Counter, Counter] = (Counter(), Counter())
-    follows = defaultdict(set)
-    for words, label in bags:
-        found[label].update(set(words))
-        if label:
-            for before, word in zip(["", *words], words):
-                follows[word].add(before)
-    telling = sorted(
-        w for w, n in found[1].items()
-        if len(follows[w]) >= max(3, least * toxic) and (n + 0.5) / (toxic + 1) >= odds * (found[0][w] + 0.5) / (clean + 1)
+    before = F.concat(F.array(F.lit("")), "words").alias("before")
+    follows = (
+        bags.filter("toxic = 1").select(F.inline(F.arrays_zip("words", before))).toDF("word", "before").filter("word is not null")
+        .distinct().groupBy("word").count().filter(F.col("count") >= max(3, least * toxic)).select("word")
+    )
+    seen = (
+        bags.select("toxic", F.explode(F.array_distinct("words")).alias("word")).join(small_side(stored(follows, "toxic-words")), "word")
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     )
-    x = np.array([[w in words for w in telling] for words in (set(b) for b, _ in bags)], dtype=float).reshape(len(bags), -1)
-    x = np.hstack([x, np.ones((len(bags), 1))])
-    y = np.array([label for _, label in bags])
-    share = np.where(y == 1, 0.5 / toxic, 0.5 / clean)
-    w, past = np.zeros(x.shape[1]), np.full(x.shape[1], 1e-8)
-    for _ in range(rounds):
-        slope = x.T @ (share * (y - 1 / (1 + np.exp(-x @ w)))) - 1e-4 * w
-        past += slope**2
-        w += 0.5 * slope / np.sqrt(past)
-    return Classifier(dict(zip(telling, w[:-1].tolist())), float(w[-1]))
+    more = (F.col("toxic") + 0.5) / (toxic + 1) >= odds * (F.col("clean") + 0.5) / (clean + 1)
+    telling = sorted(r["word"] for r in seen.filter(more).select("word").collect())
+    if not telling:
+        return Classifier({}, 0.0)
+    # Both labels weigh the same, however many texts they have.
+    share = F.when(F.col("toxic") == 1, 0.5 / toxic).otherwise(0.5 / clean)
+    vectors = CountVectorizerModel.from_vocabulary(telling, "words", "features").setBinary(True).transform(bags)
+    learner = LogisticRegression(labelCol="toxic", weightCol="share", regParam=1e-4, standardization=False)
+    model = learner.fit(vectors.select("toxic", "features", share.alias("share")))
+    # Sums over tasks differ in their last bits from run to run.
+    return Classifier(dict(zip(telling, model.coefficients.toArray().round(6).tolist())), round(model.intercept, 6))
 
 
 def toxicity(text: Column, restorer: Restorer, classifier: Classifier) -> Column:
@@ -243,19 +268,40 @@ def toxicity(text: Column, restorer: Restorer, classifier: Classifier) -> Column
     return score(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = 2000, chars: int = 20_000) -> tuple[Restorer, Classifier]:
-    """Character model of all documents, and a classifier of labelled rows that aren't held out.
-
-    At most ``per_label`` texts of either label are read, up to ``chars`` characters each.
-    """
-    restorer = Restorer(log_likelihoods(character_counts(docs)))
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(toxic, text) of every different text with a label that isn't held out, spread over all tasks."""
+    spark = docs.sparkSession
     marks = stored(
-        labels.filter(~held_out()).filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxic-labels"
+        labels.filter(~held_out()).filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "toxic-labels"
     )
-    rows = docs.select("doc_id", "text").join(small_side(marks), "doc_id")
-    samples = labelled_sample(rows, "toxic", "text", per_label, chars)
-    restorer.learn(text for text, _ in samples)
-    return restorer, fit(samples, restorer)
+    rows = docs.select("doc_id", "text").filter("text is not null").join(small_side(marks), "doc_id").select("toxic", "text").distinct()
+    # Adaptive execution would put a few short texts into one task.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(parts)
+
+
+def each(function: Callable[..., list[str]], column: str) -> Column:
+    """A column ``words`` with the list of strings that the function gives for each value."""
+
+    @F.pandas_udf("array<string>")
+    def words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for values in batches:
+            yield values.map(function)
+
+    return words(column).alias("words")
+
+
+def train(docs: DataFrame, labels: DataFrame) -> tuple[Restorer, Classifier]:
+    """Character model of all documents, and a classifier of all labelled rows that aren't held out."""
+    restorer = Restorer(log_likelihoods(character_counts(docs)))
+    pieces = stored(labelled_texts(docs, labels).select("toxic", each(restorer.pieces, "text")), "toxic-pieces")
+    plain = pieces.select(F.explode("words").alias("word")).filter(~F.col("word").startswith(APART) & (F.length("word") <= LONGEST))
+    counts = stored(plain.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "toxic-lexicon")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    restorer.know({r["word"]: r["n"] for r in counts.filter(F.col("n") >= RAREST * total).collect()}, total)
+    apart = F.exists("words", lambda w: w.startswith(APART))
+    divided = stored(pieces.filter(apart).select("toxic", each(restorer.divided, "words")), "toxic-divided")
+    return restorer, fit(pieces.filter(~apart).unionByName(divided))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
