@@ -94,16 +94,13 @@ def approx_similar_movies(
     raters = ratings.select("movie_id", "user_id").distinct()
     sizes = raters.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     eligible = raters.join(sizes.filter(F.col("n") >= min_raters), "movie_id")
-    hashed = eligible.select(
-        "movie_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(n_hash - 1)),
-                                            lambda s: F.xxhash64("user_id", s))).alias("h", "v")
-    )
-    signature = hashed.groupBy("movie_id", "h").agg(F.min("v").alias("v"))
-    band_keys = (
-        signature.withColumn("band", (F.col("h") / rows_per_band).cast("int"))
-        .groupBy("movie_id", "band")
-        .agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("h", "v")))).alias("bucket"))
-    )
+    # One aggregate for each hash: a task sends a movie's minima so far, not every rating's hashes.
+    signature = eligible.groupBy("movie_id").agg(*[F.min(F.xxhash64("user_id", F.lit(h))).alias(f"h{h}") for h in range(n_hash)])
+    buckets = [
+        F.struct(F.lit(band).alias("band"), F.xxhash64(*[f"h{h}" for h in range(band * rows_per_band, (band + 1) * rows_per_band)]).alias("bucket"))
+        for band in range(bands)
+    ]
+    band_keys = signature.select("movie_id", F.inline(F.array(*buckets)))
     candidates = (
         band_keys.alias("x")
         .join(band_keys.alias("y"), ["band", "bucket"])

@@ -173,6 +173,15 @@ def test_approx_similar_movies_finds_planted_pairs(spark):
     assert not any(7 in k for k in got) and (5, 6) not in got
 
 
+def test_approx_similar_movies_keeps_hashes_out_of_rows(spark):
+    r = spark.createDataFrame([(u, m, 3.0) for u in range(6) for m in (1, 2)], "user_id long, movie_id long, rating double")
+    found = sketches.approx_similar_movies(r)
+    # Only a movie's bands may become rows: one for each hash of each rating would be 60 times the ratings.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode" not in plan
+    assert {tuple(x) for x in found.collect()} == {(1, 2, 1.0), (2, 1, 1.0)}
+
+
 def test_files_of_finished_fits_are_deleted(spark, sf0001):
     """However many fits follow each other, the files of the last one or two are all that stay."""
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
