@@ -113,9 +113,12 @@ def _repeated_grams(texts: DataFrame) -> DataFrame:
 
 
 def _bit_filter(grams: DataFrame) -> tuple[np.ndarray, int]:
-    """A bit set for the leading bits of every hash; its size is bounded whatever the corpus."""
+    """A bit set for the last bits of every hash; its size is bounded whatever the corpus.
+
+    The leading bits won't do: they are nearly all zero, as only the lowest hashes are picked.
+    """
     bits = min(MOST_BITS, max(10, (grams.count() * BITS_PER_GRAM).bit_length()))
-    words = grams.select(F.shiftrightunsigned("gram", 64 - bits).alias("at")).selectExpr(
+    words = grams.select(F.col("gram").bitwiseAND((1 << bits) - 1).alias("at")).selectExpr(
         "shiftright(at, 6) as word", "shiftleft(1L, cast(at & 63 as int)) as bit"
     )
     out = np.zeros(1 << bits - 6, dtype=np.int64)
@@ -127,7 +130,7 @@ def _bit_filter(grams: DataFrame) -> tuple[np.ndarray, int]:
 def _held(grams: np.ndarray, filter_: tuple[np.ndarray, int]) -> np.ndarray:
     """Which grams the filter holds."""
     words, bits = filter_
-    bit = grams >> np.uint64(64 - bits)
+    bit = grams & np.uint64((1 << bits) - 1)
     return (words[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
