@@ -48,14 +48,21 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
 
 
 def genre_rating_stats(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per genre: ratings counted once per genre of the movie, mean, raters, movies."""
-    rg = ratings.join(movie_genres(catalogue), "movie_id")
-    return rg.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("ratings"),
-        F.avg("rating").alias("mean_rating"),
-        F.countDistinct("user_id").alias("users"),
+    """Per genre: ratings counted once per genre of the movie, mean, raters, movies.
+
+    Ratings are summed up by movie before the movies' genres multiply them.  Only
+    the distinct raters need every rating with every genre, and no more than the two ids.
+    """
+    genres = movie_genres(catalogue)
+    per_movie = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    totals = per_movie.join(genres, "movie_id").groupBy("genre").agg(
+        F.sum("n").alias("ratings"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
         F.countDistinct("movie_id").alias("movies"),
     )
+    raters = ratings.join(genres, "movie_id").select("genre", "user_id").distinct()
+    users = raters.groupBy("genre").agg(F.count("user_id").alias("users"))
+    return totals.join(users, "genre").select("genre", "ratings", "mean_rating", "users", "movies")
 
 
 def monthly_activity(ratings: DataFrame) -> DataFrame:
